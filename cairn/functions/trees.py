@@ -125,3 +125,27 @@ def sigmoid(margin: Column) -> Column:
 
 def load_model(nodes: DataFrame, model_name: str) -> TreeModel:
     return TreeModel.from_nodes(nodes, model_name)
+
+
+def tree_margin_sql(table: str, key: str, model_name: str, features: list[str]) -> str:
+    """Reference SQL (DuckDB) that walks a node-table model row by row with a
+    recursive query: one row per distinct ``key`` with its ``margin``. Rows equal
+    in ``key`` must be copies. Used to check the compiled expressions."""
+    cols = ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in features)
+    return f"""
+WITH RECURSIVE
+m AS (SELECT tree, node, feature, threshold, missing_left, left_child, right_child, leaf_value
+      FROM forest_nodes WHERE model_name = '{model_name}'),
+b AS (SELECT DISTINCT ON ({key}) {key} AS id, {cols} FROM {table}),
+x AS (UNPIVOT b ON COLUMNS(* EXCLUDE (id)) INTO NAME feature VALUE v),
+w(id, tree, node) AS (
+  SELECT b.id, t.tree, 0 FROM b CROSS JOIN (SELECT DISTINCT tree FROM m) t
+  UNION ALL
+  SELECT w.id, w.tree,
+         CASE WHEN x.v IS NULL OR (NOT isfinite(x.v) AND NOT isinf(x.v)) THEN (CASE WHEN m.missing_left THEN m.left_child ELSE m.right_child END)
+              WHEN x.v <= m.threshold THEN m.left_child ELSE m.right_child END
+  FROM w JOIN m ON m.tree = w.tree AND m.node = w.node AND m.feature IS NOT NULL
+  LEFT JOIN x ON x.id = w.id AND x.feature = m.feature)
+SELECT w.id, sum(m.leaf_value) AS margin
+FROM w JOIN m ON m.tree = w.tree AND m.node = w.node AND m.feature IS NULL
+GROUP BY w.id"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.functions.trees import load_model
+from cairn.functions.trees import load_model, tree_margin_sql
 from cairn.operators import features, metrics, sampling
 from cairn.operators.scoring import score_trees
 from cairn.sources.tables import read_table
@@ -70,3 +70,59 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded sample of exactly 1,000 respondents (fewer if the table is smaller)."""
     return sampling.sample_n(survey(spark, tables_dir).select(KEY, LABEL), 1000, 42, [KEY])
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+# The seventeen survey feature columns, in stored order.
+SURVEY_FEATURES = ["high_bp", "high_chol", "chol_check", "bmi", "smoker", "stroke", "heart_disease_or_attack",
+                   "phys_activity", "fruits", "veggies", "hvy_alcohol_consump", "gen_hlth", "ment_hlth",
+                   "phys_hlth", "diff_walk", "sex", "age"]
+
+FIXED_MODEL_SCORE_SQL = f"""
+WITH s AS ({tree_margin_sql("health_survey", KEY, MODEL, SURVEY_FEATURES)})
+SELECT h.respondent_id, h.diabetes, s.margin, 1.0 / (1.0 + exp(-s.margin)) AS probability,
+       CAST(CASE WHEN s.margin > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM health_survey h JOIN s ON s.id = h.respondent_id"""
+
+ACCURACY_SQL = f"""
+WITH p AS ({FIXED_MODEL_SCORE_SQL})
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE prediction = diabetes) AS n_correct,
+       (count(*) FILTER (WHERE prediction = diabetes))::DOUBLE / count(*) AS accuracy FROM p"""
+
+BINARY_F1_SQL = f"""
+WITH p AS ({FIXED_MODEL_SCORE_SQL}),
+c AS (SELECT count(*) FILTER (WHERE diabetes = 1 AND prediction = 1) AS tp,
+             count(*) FILTER (WHERE diabetes <> 1 AND prediction = 1) AS fp,
+             count(*) FILTER (WHERE diabetes = 1 AND prediction <> 1) AS fn,
+             count(*) FILTER (WHERE diabetes <> 1 AND prediction <> 1) AS tn FROM p)
+SELECT tp, fp, fn, tn, coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1 FROM c"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH p AS ({FIXED_MODEL_SCORE_SQL}),
+cls AS (SELECT diabetes AS c FROM p UNION SELECT prediction FROM p),
+k AS (SELECT cls.c,
+             (SELECT count(*) FROM p WHERE p.diabetes = cls.c) AS support,
+             (SELECT count(*) FROM p WHERE p.prediction = cls.c) AS predicted,
+             (SELECT count(*) FROM p WHERE p.prediction = cls.c AND p.diabetes = cls.c) AS correct FROM cls),
+r AS (SELECT CAST(c AS VARCHAR) AS "row", coalesce(correct::DOUBLE / nullif(predicted, 0), 0.0) AS "precision",
+             coalesce(correct::DOUBLE / nullif(support, 0), 0.0) AS recall, support FROM k),
+pc AS (SELECT "row", "precision", recall,
+              coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0.0) AS f1, support FROM r),
+a AS (SELECT (count(*) FILTER (WHERE prediction = diabetes))::DOUBLE / count(*) AS acc, count(*) AS n FROM p)
+SELECT "row", "precision", recall, f1, CAST(support AS BIGINT) AS support FROM pc
+UNION ALL SELECT 'accuracy', acc, acc, acc, n FROM a
+UNION ALL SELECT 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support) FROM pc
+UNION ALL SELECT 'weighted avg', sum("precision" * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM pc"""
+
+ROBUST_SCALE_SQL = f"""
+WITH x AS (UNPIVOT (SELECT respondent_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in SURVEY_FEATURES)}
+                    FROM health_survey) ON COLUMNS(* EXCLUDE (respondent_id)) INTO NAME feature VALUE v),
+q AS (SELECT feature, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med, quantile_cont(v, 0.75) AS q3
+      FROM x GROUP BY feature)
+SELECT x.respondent_id, x.feature,
+       (x.v - q.med) / CASE WHEN q.q3 - q.q1 = 0 THEN 1 ELSE q.q3 - q.q1 END AS value
+FROM x JOIN q USING (feature)"""
+
+PREVIEW_SQL = "SELECT * FROM health_survey ORDER BY respondent_id LIMIT 5"

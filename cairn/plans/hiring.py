@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.trees import load_model
+from cairn.functions.trees import load_model, tree_margin_sql
 from cairn.operators import features, metrics, sampling
 from cairn.operators.scoring import threshold_decision
 from cairn.session import job_dir
@@ -147,3 +147,81 @@ def hiring_threshold_decision(spark: SparkSession, tables_dir: str) -> DataFrame
 def mean_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean hired probability of the stored model per source and overall."""
     return metrics.mean_probability_by(_decisions(spark, tables_dir), "source", "probability")
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+
+_NUM_LONG = " UNION ALL ".join(
+    f"SELECT applicant_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM applicants" for c in NUMERIC)
+
+STANDARD_SCALE_SQL = f"""
+WITH x AS ({_NUM_LONG}),
+s AS (SELECT feature, avg(v) AS m, stddev_pop(v) AS sd FROM x GROUP BY feature)
+SELECT x.applicant_id, x.feature, (x.v - s.m) / CASE WHEN s.sd = 0 OR s.sd IS NULL THEN 1 ELSE s.sd END AS value
+FROM x JOIN s USING (feature)"""
+
+_CAT_UNION = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS col, {c} AS val FROM applicants WHERE {c} IS NOT NULL AND received_on < DATE '2024-11-01'"
+    for c in CATEGORICAL)
+_CAT_VALUE = "CASE k.col " + " ".join(f"WHEN '{c}' THEN a.{c}" for c in CATEGORICAL) + " END"
+
+ONE_HOT_SQL = f"""
+WITH k AS ({_CAT_UNION})
+SELECT a.applicant_id, k.col || '_' || CAST(k.val AS VARCHAR) AS feature,
+       CAST(CASE WHEN {_CAT_VALUE} = k.val THEN 1 ELSE 0 END AS INTEGER) AS indicator
+FROM applicants a CROSS JOIN k"""
+
+BALANCED_WEIGHTS_SQL = """
+WITH c AS (SELECT hiring_decision, count(*) AS n_rows FROM applicants WHERE hiring_decision IS NOT NULL GROUP BY ALL)
+SELECT hiring_decision, n_rows, (SELECT sum(n_rows) FROM c)::DOUBLE / ((SELECT count(*) FROM c) * n_rows) AS weight
+FROM c"""
+
+_RUN_DATES = "(SELECT CAST(d AS DATE) AS run_date FROM generate_series(DATE '2024-10-05', DATE '2025-04-05', INTERVAL 1 MONTH) t(d))"
+
+RUN_SOURCES_SQL = f"""
+SELECT r.run_date, m.source, m.uri FROM source_manifest m CROSS JOIN {_RUN_DATES} r
+WHERE m.valid_from <= r.run_date AND (m.valid_to IS NULL OR m.valid_to >= r.run_date)"""
+
+BACKFILL_SNAPSHOTS_SQL = f"""
+WITH rs AS ({RUN_SOURCES_SQL})
+SELECT rs.run_date, a.source, a.applicant_id, a.hiring_decision
+FROM applicants a JOIN rs ON rs.source = a.source WHERE a.received_on <= rs.run_date"""
+
+MERGE_AVAILABLE_SOURCES_SQL = f"""
+WITH rs AS ({RUN_SOURCES_SQL})
+SELECT a.* FROM applicants a
+WHERE a.received_on <= DATE '2025-04-05'
+  AND a.source IN (SELECT source FROM rs WHERE run_date = DATE '2025-04-05')"""
+
+DATED_ZONE_RERUN_SQL = f"""
+WITH b AS ({BACKFILL_SNAPSHOTS_SQL})
+SELECT run_date, source, count(*) AS n_rows FROM b GROUP BY ALL"""
+
+HIRING_CLASS_DISTRIBUTION_SQL = """
+WITH c AS (SELECT hiring_decision, count(*) AS n_c FROM applicants WHERE hiring_decision IS NOT NULL GROUP BY ALL),
+t AS (SELECT sum(n_c) AS n, (sum(n_c) + 4) // 5 AS t FROM c),
+q AS (SELECT c.hiring_decision, c.n_c, (t.t * c.n_c) // t.n AS base, (t.t * c.n_c) % t.n AS rem, t.t FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, hiring_decision ASC) AS rk,
+             t - sum(base) OVER () AS extra FROM q),
+k AS (SELECT hiring_decision, n_c, base + CASE WHEN rk <= extra THEN 1 ELSE 0 END AS n_test FROM r),
+l AS (SELECT 'test' AS split, hiring_decision, n_test AS n_rows FROM k
+      UNION ALL SELECT 'train', hiring_decision, n_c - n_test FROM k)
+SELECT split, hiring_decision, CAST(n_rows AS BIGINT) AS n_rows,
+       n_rows::DOUBLE / sum(n_rows) OVER (PARTITION BY split) AS share FROM l"""
+
+# Raw applicant columns the stored hiring model may split on.
+_HIRING_MODEL_COLUMNS = NUMERIC + CATEGORICAL
+
+HIRING_THRESHOLD_DECISION_SQL = f"""
+WITH s AS ({tree_margin_sql("applicants", KEY, "hiring_gbt", _HIRING_MODEL_COLUMNS)}),
+p AS (SELECT a.applicant_id, a.source, 1.0 / (1.0 + exp(-s.margin)) AS probability
+      FROM applicants a JOIN s ON s.id = a.applicant_id)
+SELECT applicant_id, probability, CAST(CASE WHEN probability >= 0.4 THEN 1 ELSE 0 END AS INTEGER) AS decision,
+       CASE WHEN probability >= 0.4 THEN 'Contratado' ELSE 'No contratado' END AS label FROM p"""
+
+MEAN_PROBABILITY_SQL = f"""
+WITH s AS ({tree_margin_sql("applicants", KEY, "hiring_gbt", _HIRING_MODEL_COLUMNS)}),
+p AS (SELECT a.source, 1.0 / (1.0 + exp(-s.margin)) AS probability FROM applicants a JOIN s ON s.id = a.applicant_id)
+SELECT source, count(*) AS n_rows, avg(probability) AS mean_probability FROM p GROUP BY source
+UNION ALL SELECT NULL, count(*), avg(probability) FROM p"""

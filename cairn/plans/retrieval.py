@@ -223,3 +223,19 @@ def retrieval_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+PAGE_SCAN_SQL = """
+WITH f AS (SELECT file_id, file_name, string_split(content, chr(12)) AS parts FROM pdf_files
+           WHERE content IS NOT NULL),
+p AS (SELECT file_id, file_name, parts, unnest(generate_series(1, len(parts))) AS i FROM f)
+SELECT file_id, file_name AS source, CAST(i - 1 AS INTEGER) AS page, parts[i] AS text FROM p WHERE parts[i] <> ''"""
+
+CORPUS_CHECK_SQL = """
+WITH c AS (SELECT count(*) AS n_documents,
+                  CAST(coalesce(sum(CASE WHEN content IS NOT NULL THEN len(string_split(content, chr(12))) ELSE 0 END), 0)
+                       AS BIGINT) AS n_pages FROM pdf_files)
+SELECT n_documents, n_pages, n_documents >= 2 AS documents_ok, n_pages >= 50 AS pages_ok,
+       n_documents >= 2 AND n_pages >= 50 AS passed FROM c"""
