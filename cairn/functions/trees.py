@@ -91,12 +91,16 @@ class TreeModel:
 
     def _goes_left(self, n: Node, value: Column) -> Column:
         missing = value.isNull() | F.isnan(value)
-        return F.when(missing, F.lit(n.missing_left)).otherwise(value <= F.lit(n.threshold))
+        # A split without a threshold compares as unknown and sends rows right.
+        return F.when(missing, F.lit(n.missing_left)).otherwise(value <= F.lit(n.threshold).cast("double"))
 
     def tree_column(self, tree: int, values: dict[str, Column] | None = None) -> Column:
         nodes = self.trees[tree]
 
-        def build(node_id: int, depth: int) -> Column:
+        def build(node_id: int | None, depth: int) -> Column:
+            # A child that is missing from the table contributes nothing.
+            if node_id is None or node_id not in nodes:
+                return F.lit(0.0)
             n = nodes[node_id]
             if n.is_leaf:
                 return F.lit(float(n.leaf_value or 0.0))

@@ -48,6 +48,8 @@ def leaf_paths(model: TreeModel) -> list[LeafPath]:
         nodes = model.trees[t]
 
         def walk(node_id, trail):
+            if node_id is None or node_id not in nodes:
+                return  # a missing child contributes nothing
             n = nodes[node_id]
             if n.is_leaf:
                 feats, steps, ratio = [], [], {}
@@ -55,10 +57,12 @@ def leaf_paths(model: TreeModel) -> list[LeafPath]:
                     if node.feature not in feats:
                         feats.append(node.feature)
                         ratio[node.feature] = 1.0
-                    child = nodes[node.left if left else node.right]
-                    total = nodes[node.left].cover + nodes[node.right].cover
-                    ratio[node.feature] *= (child.cover / total) if total > 0 else 0.0
-                    steps.append((feats.index(node.feature), node.threshold, node.missing_left, left))
+                    covers = {c: nodes[c].cover for c in (node.left, node.right) if c in nodes}
+                    total = sum(covers.values())
+                    child = covers.get(node.left if left else node.right, 0.0)
+                    ratio[node.feature] *= (child / total) if total > 0 else 0.0
+                    thr = float("nan") if node.threshold is None else node.threshold
+                    steps.append((feats.index(node.feature), thr, node.missing_left, left))
                 out.append(LeafPath(float(n.leaf_value or 0.0), feats, steps, [ratio[f] for f in feats]))
                 return
             walk(n.left, trail + [(n, True)])

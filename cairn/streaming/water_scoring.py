@@ -73,8 +73,11 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, model: TreeModel,
         scored, rejected = score_batch(batch, model)
         done = _existing(s, output, OUTPUT_SCHEMA).select("request_id")
         new = scored.join(done, "request_id", "left_anti").persist()
+        raised = _existing(s, alerts, OUTPUT_SCHEMA).select("request_id")
+        # Alerts first: writing the output refreshes every plan that reads it,
+        # which would turn ``new`` empty before the alerts were taken from it.
+        new.where("alert").join(raised, "request_id", "left_anti").write.mode("append").parquet(alerts)
         new.write.mode("append").parquet(output)
-        new.where("alert").write.mode("append").parquet(alerts)
         new.unpersist()
         q_schema = "request_id bigint, station_id bigint, received_at timestamp, errors array<string>"
         seen = _existing(s, quarantine, q_schema).select("request_id", "received_at")
