@@ -88,13 +88,33 @@ class TreeModel:
                       if any(n.feature == feature for n in nodes.values()))
 
     # ---- compilation to Column expressions ---------------------------------
-
-    def _goes_left(self, n: Node, value: Column) -> Column:
-        missing = value.isNull() | F.isnan(value)
-        # A split without a threshold compares as unknown and sends rows right.
-        return F.when(missing, F.lit(n.missing_left)).otherwise(value <= F.lit(n.threshold).cast("double"))
-
-    def tree_column(self, tree: int, values: dict[str, Column] | None = None) -> Column:
+    #
+    # Scoring is two projections: ``inputs`` computes each used feature once as
+    # a clean double (NaN read as null, overrides applied), and ``margin``
+    # walks the trees over those columns. Keeping the per-node test to
+    # ``coalesce(x <= t, missing_left)`` keeps the generated code small.
+
+    @staticmethod
+    def input_name(feature: str) -> str:
+        return f"__x_{feature}"
+
+    def inputs(self, values: dict[str, Column] | None = None) -> list[Column]:
+        """One clean double column per used feature; ``values`` overrides inputs."""
+        out = []
+        for f in self.used_features:
+            v = (values or {}).get(f)
+            v = F.col(f).cast("double") if v is None else v.cast("double")
+            out.append(F.when(F.isnan(v), None).otherwise(v).alias(self.input_name(f)))
+        return out
+
+    def _goes_left(self, n: Node) -> Column:
+        x = F.col(self.input_name(n.feature))
+        if n.threshold is None:
+            # Without a threshold only a missing value can go left.
+            return x.isNull() & F.lit(n.missing_left)
+        return F.coalesce(x <= F.lit(n.threshold), F.lit(n.missing_left))
+
+    def tree_column(self, tree: int) -> Column:
         nodes = self.trees[tree]
 
         def build(node_id: int | None, depth: int) -> Column:
@@ -106,22 +126,23 @@ class TreeModel:
                 return F.lit(float(n.leaf_value or 0.0))
             if depth > 512:
                 raise ValueError(f"tree {tree} of {self.name} is deeper than 512 or has a cycle")
-            value = (values or {}).get(n.feature)
-            if value is None:
-                value = F.col(n.feature).cast("double")
-            return F.when(self._goes_left(n, value), build(n.left, depth + 1)).otherwise(
-                build(n.right, depth + 1))
+            return F.when(self._goes_left(n), build(n.left, depth + 1)).otherwise(build(n.right, depth + 1))
 
         return build(0, 0)
 
-    def margin_column(self, values: dict[str, Column] | None = None) -> Column:
-        """Sum of the trees' leaf values; ``values`` overrides feature inputs."""
+    def margin(self) -> Column:
+        """Sum of the trees' leaf values over the columns of ``inputs``."""
         total = None
         for t in sorted(self.trees):
-            c = self.tree_column(t, values)
+            c = self.tree_column(t)
             total = c if total is None else total + c
         return total
 
+    def with_margin(self, df: DataFrame, keep: list[str], values: dict[str, Column] | None = None,
+                    name: str = "margin") -> DataFrame:
+        """``keep`` columns plus the model's margin, inputs optionally overridden."""
+        return df.select(*keep, *self.inputs(values)).select(*keep, self.margin().alias(name))
+
 
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -133,8 +133,8 @@ def hiring_model(spark, tables_dir):
 def _decisions(spark, tables_dir) -> DataFrame:
     from cairn.functions.trees import sigmoid
     df = applicants(spark, tables_dir)
-    p = sigmoid(hiring_model(spark, tables_dir).margin_column())
-    scored = df.select(KEY, "source", p.alias("probability"))
+    scored = hiring_model(spark, tables_dir).with_margin(df, [KEY, "source"]).select(
+        KEY, "source", sigmoid(F.col("margin")).alias("probability"))
     decision, label = threshold_decision(F.col("probability"), DECISION_THRESHOLD)
     return scored.select(KEY, "probability", decision.alias("decision"), label.alias("label"), "source")
 

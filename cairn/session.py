@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cairn") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI."""
+    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI.
+
+    ``hugeMethodLimit`` is lowered to the JVM's JIT limit (8,000 bytes): tree
+    models compile to large expressions, and a fused stage whose method is
+    larger than that would run uncompiled, many times slower.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -21,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
 

@@ -44,13 +44,14 @@ def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def score_batch(batch: DataFrame, model: TreeModel) -> tuple[DataFrame, DataFrame]:
     """(scored accepted rows, rejected rows) of one batch; the earliest arrival
     of a request id is the one kept."""
-    v = validate_records(batch, "body", WATER_FIELDS, ["request_id", "station_id", "received_at"])
+    v = validate_records(batch, "body", WATER_FIELDS, ["request_id", "station_id", "received_at"]).persist()
     first = v.groupBy("request_id").agg(F.min_by(F.struct(*[c for c in v.columns if c != "request_id"]),
                                                  F.col("received_at")).alias("r")).select("request_id", "r.*")
     accepted = first.where("accepted")
-    margin = model.margin_column()
-    scored = accepted.select("request_id", "station_id", "received_at", sigmoid(margin).alias("probability"),
-                             (margin > 0).cast("int").alias("potability")).withColumn(
+    margin = F.col("margin")
+    scored = model.with_margin(accepted, ["request_id", "station_id", "received_at"]).select(
+        "request_id", "station_id", "received_at", sigmoid(margin).alias("probability"),
+        (margin > 0).cast("int").alias("potability")).withColumn(
         "alert", F.col("potability") == 0)
     rejected = v.where(~F.col("accepted")).select("request_id", "station_id", "received_at", "errors")
     return scored, rejected

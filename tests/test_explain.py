@@ -30,7 +30,8 @@ def test_partial_dependence_direct(spark, model, rows):
     feats = ["price", "balance", "is_urgent", "is_rich"]
     pd_rows = dependence.partial_dependence(rows, model, feats, 10).collect()
     for r in pd_rows:
-        forced = rows.select(sigmoid(model.margin_column({r["feature"]: F.lit(r["value"])})).alias("p"))
+        forced = model.with_margin(rows, ["id"], {r["feature"]: F.lit(r["value"])}).select(
+            sigmoid(F.col("margin")).alias("p"))
         assert r["mean_probability"] == pytest.approx(forced.agg(F.avg("p")).first()[0])
     assert {r["grid_index"] for r in pd_rows if r["feature"] == "price"} == set(range(10))
 
@@ -47,7 +48,7 @@ def test_waterfall_ends_at_margin(spark, model, rows):
     shap = tree_shap(rows, model, "id", feats)
     w = explain.waterfall(shap, "id", max_display=3)
     last = w.groupBy("id").agg(F.max_by("cumulative", "position").alias("c"), F.count("*").alias("n"))
-    m = rows.select("id", model.margin_column().alias("margin"))
+    m = model.with_margin(rows, ["id"])
     j = last.join(m, "id")
     assert j.where(F.abs(F.col("c") - F.col("margin")) > 1e-9).count() == 0
     assert j.where("n <> 3").count() == 0

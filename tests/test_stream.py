@@ -16,9 +16,10 @@ def _batch_expected(spark, sf):
     model = load_model(read_table(spark, sf, "forest_nodes"), "potability_gbt")
     first = v.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
     acc = v.join(first, ["request_id", "received_at"]).where("accepted").dropDuplicates(["request_id"])
-    m = model.margin_column()
-    return acc.select("request_id", "station_id", "received_at", sigmoid(m).alias("probability"),
-                      (m > 0).cast("int").alias("potability")), model
+    scored = model.with_margin(acc, ["request_id", "station_id", "received_at"])
+    m = F.col("margin")
+    return scored.select("request_id", "station_id", "received_at", sigmoid(m).alias("probability"),
+                         (m > 0).cast("int").alias("potability")), model
 
 
 def test_stream_equals_batch_and_restart(spark, sf001):

@@ -47,9 +47,13 @@ def test_chunk_short_and_empty():
 def test_overlap_carries_trailing_pieces():
     text = " ".join(f"w{i:03d}" for i in range(400))
     chunks = split_text(text, 100, 30)
+    assert all(len(c) <= 100 for c in chunks)
     for a, b in zip(chunks, chunks[1:]):
-        tail = a.split(" ")[-1]
-        assert b.startswith(tail) or len(a) < 30
+        # the next chunk repeats the last words of this one, at most 30 characters of them
+        words_a, words_b = a.split(" "), b.split(" ")
+        shared = [w for w in words_b if w in words_a]
+        assert words_a[-1] in words_b
+        assert len(" " + " ".join(shared)) <= 30
 
 
 def test_embedding_matches_python(spark):
