@@ -81,7 +81,7 @@ class TreeModel:
 
     def thresholds(self, feature: str) -> list[float]:
         return sorted({n.threshold for t in self.trees.values() for n in t.values()
-                       if n.feature == feature})
+                       if n.feature == feature and n.threshold is not None})
 
     def trees_using(self, feature: str) -> list[int]:
         return sorted(t for t, nodes in self.trees.items()
