@@ -34,15 +34,27 @@ def waterfall(shap: DataFrame, key: str, max_display: int = 10) -> DataFrame:
 
 
 def shap_summary(shap: DataFrame) -> DataFrame:
-    """Per feature: mean |shap|, min, max and interpolated quartiles, ranked by mean |shap|."""
+    """Per feature: mean |shap|, min, max and interpolated quartiles, ranked by mean |shap|.
+
+    Quartiles come from bracketed exact selection, so no feature's values are
+    ever held by one task.
+    """
+    from cairn.operators.quantiles import exact_quantiles_long
+    q = exact_quantiles_long(shap, "feature", "shap", [0.25, 0.5, 0.75])
     s = shap.groupBy("feature").agg(
         F.avg(F.abs("shap")).alias("mean_abs_shap"),
-        F.min("shap").alias("min_shap"), F.max("shap").alias("max_shap"),
-        F.percentile("shap", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
+        F.min("shap").alias("min_shap"), F.max("shap").alias("max_shap"))
+
+    def pick(i):
+        expr = None
+        for f, vals in q.items():
+            c = F.col("feature") == F.lit(f)
+            expr = F.when(c, F.lit(vals[i])) if expr is None else expr.when(c, F.lit(vals[i]))
+        return (expr if expr is not None else F.lit(None)).cast("double")
+
     rank = F.row_number().over(Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature").asc()))
     return s.select("feature", "mean_abs_shap", "min_shap", "max_shap",
-                    F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+                    pick(0).alias("q1"), pick(1).alias("median"), pick(2).alias("q3"),
                     rank.cast("int").alias("rank"))
 
 

@@ -54,16 +54,14 @@ def fit_quantiles(df: DataFrame, columns: list[str], probs: list[float], approx:
                   ) -> dict[str, list[float | None]]:
     """Quantiles per column ignoring nulls and NaN.
 
-    Exact: ``percentile`` interpolates at position (n-1)p; its buffer holds each
-    distinct value, so it suits columns of bounded cardinality. ``approx`` uses
-    ``percentile_approx`` with rank error below n / 10,000 and bounded memory.
+    Exact: interpolated at position (n-1)p by bracketed selection
+    (``cairn.operators.quantiles``), which never holds a column in one task.
+    ``approx`` uses ``percentile_approx`` with rank error below n / 10,000.
     """
-    aggs = []
-    for c in columns:
-        if approx:
-            aggs.append(F.percentile_approx(clean(c), probs, APPROX_ACCURACY).alias(c))
-        else:
-            aggs.append(F.percentile(clean(c), F.array(*[F.lit(p) for p in probs])).alias(c))
+    if not approx:
+        from cairn.operators.quantiles import exact_quantiles
+        return exact_quantiles(df, columns, probs)
+    aggs = [F.percentile_approx(clean(c), probs, APPROX_ACCURACY).alias(c) for c in columns]
     row = df.agg(*aggs).first()
     return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.operators import calibration, dependence, explain, permutation
 from cairn.operators.shap import tree_shap as shap_long
 from cairn.plans.health import KEY, LABEL, diabetes_model, fixed_model_score, survey, survey_features
+from cairn.session import cut_lineage
 
 # Test-row positions the waterfall report explains, in respondent-id order.
 EXPLAINED_POSITIONS = [0, 1, 9, 150]
@@ -34,14 +35,21 @@ def shap_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explain.waterfall(_chosen_shap(spark, tables_dir), KEY, max_display=10)
 
 
+def _materialised_shap(spark, tables_dir) -> DataFrame:
+    """Attributions written once to the shared checkpoint folder: the summary
+    reads them in several passes, and recomputing TreeSHAP for each would
+    cost more than reading them back."""
+    return cut_lineage(tree_shap(spark, tables_dir))
+
+
 def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features ranked by mean absolute attribution, with the spread of each."""
-    return explain.shap_summary(tree_shap(spark, tables_dir))
+    return explain.shap_summary(_materialised_shap(spark, tables_dir))
 
 
 def shap_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value, attribution and probability per respondent for the five strongest features."""
-    shap = tree_shap(spark, tables_dir).cache()
+    shap = _materialised_shap(spark, tables_dir)
     top = explain.shap_summary(shap).where(F.col("rank") <= 5).select("feature")
     probs = fixed_model_score(spark, tables_dir).select(KEY, "probability")
     return (shap.join(F.broadcast(top), "feature", "left_semi")

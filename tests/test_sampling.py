@@ -3,6 +3,8 @@
 import math
 from fractions import Fraction
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cairn.operators import sampling
@@ -60,3 +62,22 @@ def test_seeded_rank_matches_plain_rank(spark):
     plain = df.withColumn("r2", F.row_number().over(Window.partitionBy("y").orderBy(seeded_hash(3, "id"), "id")))
     j = ranked.join(plain, ["id", "y"])
     assert j.where(F.col("r") != F.col("r2")).count() == 0
+
+
+def test_exact_quantiles_bracket_path(spark, monkeypatch):
+    import numpy as np
+    from pyspark.sql import functions as F
+    import cairn.operators.quantiles as Q
+    rng = np.random.default_rng(4)
+    vals = [(str(i % 3), float(x)) for i, x in enumerate(rng.normal(size=3000).round(3))]
+    vals += [("0", float("nan")), ("1", None)]  # missing values are ignored
+    df = spark.createDataFrame(vals, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    direct = {r["g"]: list(r["q"]) for r in df.where(~F.isnan("v")).groupBy("g").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
+    monkeypatch.setattr(Q, "SMALL_GROUP", 10)
+    monkeypatch.setattr(Q, "MAX_BRACKET_ROWS", 20)
+    monkeypatch.setattr(Q, "ACCURACY", 50)
+    got = Q.exact_quantiles_long(df, "g", "v", probs)
+    for g in direct:
+        assert got[g] == pytest.approx(direct[g])
