@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cairn.operators import calibration, dependence, explain, permutation
 from cairn.operators.shap import tree_shap as shap_long
 from cairn.plans.health import KEY, LABEL, diabetes_model, fixed_model_score, survey, survey_features
-from cairn.session import cut_lineage
 
 # Test-row positions the waterfall report explains, in respondent-id order.
 EXPLAINED_POSITIONS = [0, 1, 9, 150]
@@ -36,10 +35,10 @@ def shap_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _materialised_shap(spark, tables_dir) -> DataFrame:
-    """Attributions written once to the shared checkpoint folder: the summary
-    reads them in several passes, and recomputing TreeSHAP for each would
-    cost more than reading them back."""
-    return cut_lineage(tree_shap(spark, tables_dir))
+    """Attributions kept (memory, then local disk) for the summary's several
+    passes, so TreeSHAP runs once; lost blocks are recomputed from lineage."""
+    from pyspark import StorageLevel
+    return tree_shap(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

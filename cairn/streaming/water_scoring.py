@@ -32,6 +32,7 @@ REQUEST_SCHEMA = T.StructType([
 ])
 OUTPUT_SCHEMA = ("request_id bigint, station_id bigint, received_at timestamp, probability double, "
                  "potability int, alert boolean")
+OUTPUT_SCHEMA_DATED = OUTPUT_SCHEMA + ", received_date date"
 
 
 def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -57,11 +58,28 @@ def score_batch(batch: DataFrame, model: TreeModel) -> tuple[DataFrame, DataFram
     return scored, rejected
 
 
+def _recent(existing: DataFrame, batch: DataFrame, horizon_days: int | None) -> DataFrame:
+    """Output rows that can still collide with this batch: with a re-delivery
+    horizon only the output's recent date partitions are read."""
+    if horizon_days is None:
+        return existing
+    lo = batch.agg(F.min("received_at")).first()[0]
+    if lo is None:
+        return existing.limit(0)
+    return existing.where(F.col("received_date") >= F.date_sub(F.to_date(F.lit(lo)), horizon_days))
+
+
 def start_scoring_stream(spark: SparkSession, source_dir: str, model: TreeModel, output: str, quarantine: str,
                          alerts: str, checkpoint: str, available_now: bool = True, max_files: int | None = None,
-                         file_glob: str | None = None):
+                         file_glob: str | None = None, redelivery_days: int | None = None):
     """Start the stream over the Parquet files of ``source_dir`` (optionally only
-    those matching ``file_glob``) and return its ``StreamingQuery``."""
+    those matching ``file_glob``) and return its ``StreamingQuery``.
+
+    Without ``redelivery_days`` each batch checks its request ids against the
+    whole output. With it, output tables are partitioned by ``received_date``
+    and a batch reads only the partitions of the last that many days before
+    its earliest arrival (re-deliveries must arrive within that horizon).
+    """
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -72,13 +90,20 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, model: TreeModel,
     def sink(batch: DataFrame, batch_id: int):
         s = batch.sparkSession
         scored, rejected = score_batch(batch, model)
-        done = _existing(s, output, OUTPUT_SCHEMA).select("request_id")
-        new = scored.join(done, "request_id", "left_anti").persist()
-        raised = _existing(s, alerts, OUTPUT_SCHEMA).select("request_id")
+        scored = scored.withColumn("received_date", F.to_date("received_at"))
+        done = _recent(_existing(s, output, OUTPUT_SCHEMA_DATED), batch, redelivery_days).select("request_id")
+        new = scored.join(done, "request_id", "left_anti")
+        if redelivery_days is not None:
+            # one file per arrival date and batch, not one per date and task
+            new = new.repartition("received_date")
+        new = new.persist()
+        parts = ["received_date"] if redelivery_days is not None else []
+        raised = _recent(_existing(s, alerts, OUTPUT_SCHEMA_DATED), batch, redelivery_days).select("request_id")
         # Alerts first: writing the output refreshes every plan that reads it,
         # which would turn ``new`` empty before the alerts were taken from it.
-        new.where("alert").join(raised, "request_id", "left_anti").write.mode("append").parquet(alerts)
-        new.write.mode("append").parquet(output)
+        new.where("alert").join(raised, "request_id", "left_anti").write.mode("append") \
+            .partitionBy(*parts).parquet(alerts)
+        new.write.mode("append").partitionBy(*parts).parquet(output)
         new.unpersist()
         q_schema = "request_id bigint, station_id bigint, received_at timestamp, errors array<string>"
         seen = _existing(s, quarantine, q_schema).select("request_id", "received_at")
@@ -97,4 +122,4 @@ def score_stream_to_end(spark: SparkSession, source_dir: str, model: TreeModel,
                              paths["checkpoint"], available_now=True, max_files=max_files,
                              file_glob=file_glob)
     q.awaitTermination()
-    return _existing(spark, paths["output"], OUTPUT_SCHEMA)
+    return _existing(spark, paths["output"], OUTPUT_SCHEMA_DATED).drop("received_date")

@@ -22,7 +22,11 @@ def _batch_expected(spark, sf):
                          (m > 0).cast("int").alias("potability")), model
 
 
-def test_stream_equals_batch_and_restart(spark, sf001):
+import pytest
+
+
+@pytest.mark.parametrize("horizon", [None, 400])
+def test_stream_equals_batch_and_restart(spark, sf001, horizon):
     expected, model = _batch_expected(spark, sf001)
     src = tempfile.mkdtemp(prefix="stream-src-")
     reqs = read_table(spark, sf001, "water_requests").orderBy("received_at")
@@ -33,7 +37,7 @@ def test_stream_equals_batch_and_restart(spark, sf001):
 
     def run():
         q = start_scoring_stream(spark, src, model, paths["output"], paths["quarantine"], paths["alerts"],
-                                 paths["checkpoint"], available_now=True, max_files=1)
+                                 paths["checkpoint"], available_now=True, max_files=1, redelivery_days=horizon)
         q.awaitTermination()
 
     parts[0].write.mode("append").parquet(src)
@@ -42,11 +46,11 @@ def test_stream_equals_batch_and_restart(spark, sf001):
     parts[2].write.mode("append").parquet(src)
     run()  # a restart from the checkpoint picks up only the new files
     run()  # nothing new: nothing is repeated
-    got = spark.read.parquet(paths["output"])
+    got = spark.read.parquet(paths["output"]).drop("received_date")
     assert got.count() == got.select("request_id").distinct().count() == expected.count()
     diff = got.select("request_id", "station_id", "potability").subtract(
         expected.select("request_id", "station_id", "potability"))
     assert diff.count() == 0
-    alerts = spark.read.parquet(paths["alerts"])
+    alerts = spark.read.parquet(paths["alerts"]).drop("received_date")
     assert alerts.count() == got.where("potability = 0").count()
     assert spark.read.parquet(paths["quarantine"]).where(F.size("errors") == 0).count() == 0
