@@ -60,11 +60,22 @@ def _query_matrix(queries: DataFrame, qkey: str, vec: str):
         return np.zeros(0, dtype=np.int64), np.zeros((0, 0))
     ids = np.array([r[0] for r in rows], dtype=np.int64)
     mat = np.array([np.asarray(r[1], dtype=np.float64) for r in rows])
-    if mat.size > MAX_BROADCAST_FLOATS:
-        raise ValueError("too many query vectors to ship to every task; use the approximate search")
     return ids, mat
 
 
+def _query_blocks(queries: DataFrame, qkey: str, vec: str) -> list[DataFrame]:
+    """The queries in blocks small enough to ship to every task: one block when
+    they fit, else hash buckets of the query key sized from a count."""
+    first = queries.select(vec).first()
+    dim = len(first[0]) if first is not None and first[0] is not None else 1
+    n = queries.count()
+    blocks = max(1, -(-(n * dim) // MAX_BROADCAST_FLOATS))
+    if blocks == 1:
+        return [queries]
+    bucket = F.pmod(F.xxhash64(F.col(qkey)), F.lit(blocks))
+    return [queries.where(bucket == b) for b in range(blocks)]
+
+
 def _candidate_schema(qkey: str) -> str:
     return f"{qkey} bigint, file_id bigint, page int, chunk_no int, distance double"
 
@@ -73,10 +84,19 @@ def nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: str = "q
                    vec: str = "vector") -> DataFrame:
     """The k chunks nearest each query by Euclidean distance, ties by chunk key.
 
-    The query vectors (size checked) go to every task; each Arrow batch of
-    chunks keeps only its own k best per query, so the shuffle carries
-    ``k x queries`` rows per batch, and a final window picks the global k.
+    Query vectors go to every task in blocks of checked size (one block unless
+    the queries are very many); each Arrow batch of chunks keeps only its own
+    k best per query, so the shuffle carries ``k x queries`` rows per batch,
+    and a final window picks the global k.
     """
+    parts = [_nearest_block(chunks, block, k, qkey, vec) for block in _query_blocks(queries, qkey, vec)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _nearest_block(chunks: DataFrame, queries: DataFrame, k: int, qkey: str, vec: str) -> DataFrame:
     qids, Q = _query_matrix(queries, qkey, vec)
     sc = chunks.sparkSession.sparkContext
     bq = sc.broadcast((qids, Q))
@@ -128,21 +148,28 @@ def approx_nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: s
     lists = n_lists or max(1, int(np.sqrt(max(n, 1))))
     feats = chunks.select(*CHUNK_KEY, vec, array_to_vector(F.col(vec)).alias("_x"))
     km = KMeans(k=lists, seed=seed, featuresCol="_x", predictionCol="_list", maxIter=10).fit(feats)
-    centers = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()])
+    centers = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()])  # lists x dim
     assigned = km.transform(feats).select(*CHUNK_KEY, vec, "_list")
     probe = min(n_probe, len(centers))
 
-    qids, Q = _query_matrix(queries, qkey, vec)
-    pairs = []
-    if len(qids):
-        d2 = ((Q[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
-        nearest = np.argsort(d2, axis=1)[:, :probe]
-        pairs = [(int(q), int(c)) for q, row in zip(qids, nearest) for c in row]
-    spark = chunks.sparkSession
-    probes = spark.createDataFrame(pairs, f"{qkey} bigint, _list int")
+    sc = chunks.sparkSession.sparkContext
+    bc = sc.broadcast(centers)
+
+    def nearest_lists(batches):
+        cm = bc.value
+        for b in batches:
+            if len(b) == 0:
+                continue
+            Qb = np.stack([np.asarray(v, dtype=np.float64) for v in b[vec]])
+            d2 = (Qb * Qb).sum(1)[:, None] + (cm * cm).sum(1)[None, :] - 2.0 * Qb @ cm.T
+            near = np.argsort(d2, axis=1)[:, :probe]
+            yield pd.DataFrame({qkey: np.repeat(b[qkey].to_numpy(), probe),
+                                "_list": near.reshape(-1).astype(np.int32)})
+
+    probes = queries.select(qkey, vec).mapInPandas(nearest_lists, f"{qkey} bigint, _list int")
     qv = queries.select(qkey, F.col(vec).alias("_q"))
-    joined = (assigned.join(F.broadcast(probes), "_list", "inner")
-              .join(F.broadcast(qv), qkey, "inner"))
+    # The probe table has queries x n_probe rows; AQE broadcasts it when small.
+    joined = assigned.join(probes, "_list", "inner").join(qv, qkey, "inner")
     dist = F.sqrt(F.aggregate(F.zip_with(vec, "_q", lambda a, b: (a.cast("double") - b.cast("double")) ** 2),
                               F.lit(0.0), lambda acc, x: acc + x))
     w = Window.partitionBy(qkey).orderBy("distance", *CHUNK_KEY)
