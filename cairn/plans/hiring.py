@@ -225,3 +225,21 @@ WITH s AS ({tree_margin_sql("applicants", KEY, "hiring_gbt", _HIRING_MODEL_COLUM
 p AS (SELECT a.source, 1.0 / (1.0 + exp(-s.margin)) AS probability FROM applicants a JOIN s ON s.id = a.applicant_id)
 SELECT source, count(*) AS n_rows, avg(probability) AS mean_probability FROM p GROUP BY source
 UNION ALL SELECT NULL, count(*), avg(probability) FROM p"""
+
+_STATS = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in NUMERIC)
+_SCALED = ", ".join(f"(a.{c} - s.m_{c}) / CASE WHEN s.s_{c} = 0 OR s.s_{c} IS NULL THEN 1 ELSE s.s_{c} END"
+                    for c in NUMERIC)
+_ALL_CATS = " UNION ALL ".join(
+    f"SELECT {i} AS o, '{c}' AS col, {c} AS val FROM applicants WHERE {c} IS NOT NULL GROUP BY {c}"
+    for i, c in enumerate(CATEGORICAL))
+_ROW_CAT = "CASE k.col " + " ".join(f"WHEN '{c}' THEN a.{c}" for c in CATEGORICAL) + " END"
+
+COLUMN_TRANSFORM_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER () AS rid FROM applicants),
+k AS ({_ALL_CATS}),
+oh AS (SELECT a.rid, list(CASE WHEN {_ROW_CAT} = k.val THEN 1.0 ELSE 0.0 END ORDER BY k.o, k.val) AS hot
+       FROM a CROSS JOIN k GROUP BY a.rid),
+s AS (SELECT {_STATS} FROM applicants)
+SELECT a.applicant_id, a.hiring_decision,
+       list_concat([{_SCALED}], oh.hot)::DOUBLE[] AS features
+FROM a JOIN oh USING (rid) CROSS JOIN s"""
