@@ -63,3 +63,8 @@ def test_isotonic_map_laws(spark):
     assert all(a <= b + 1e-12 for a, b in zip(cal, cal[1:])) and 0 <= min(cal) and max(cal) <= 1
     weighted = sum(r["calibrated"] * r["n_rows"] for r in m) / sum(r["n_rows"] for r in m)
     assert weighted == pytest.approx(np.mean([y for _, y in data]))
+
+
+def test_partial_dependence_on_a_subset_of_features(spark, model, rows):
+    out = dependence.partial_dependence(rows, model, ["balance"], 5).collect()
+    assert [r["grid_index"] for r in sorted(out, key=lambda r: r["grid_index"])] == list(range(5))
