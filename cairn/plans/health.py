@@ -45,6 +45,11 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.classification_report(fixed_model_score(spark, tables_dir), LABEL, "prediction")
 
 
+def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed diabetes rate against the stored model's probability in ten bins."""
+    return metrics.calibration_curve(fixed_model_score(spark, tables_dir), "probability", LABEL, 10)
+
+
 def _robust(spark, tables_dir, approx: bool) -> DataFrame:
     df = survey(spark, tables_dir)
     cols = survey_features(df)
@@ -126,3 +131,11 @@ SELECT x.respondent_id, x.feature,
 FROM x JOIN q USING (feature)"""
 
 PREVIEW_SQL = "SELECT * FROM health_survey ORDER BY respondent_id LIMIT 5"
+
+CALIBRATION_CURVE_SQL = f"""
+WITH p AS ({FIXED_MODEL_SCORE_SQL}),
+c AS (SELECT CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(*) AS n_rows,
+             avg(probability) AS mean_probability, avg(CAST(diabetes AS DOUBLE)) AS observed_rate FROM p GROUP BY 1),
+b AS (SELECT CAST(i AS INTEGER) AS bin, i / 10.0 AS lower, (i + 1) / 10.0 AS upper FROM range(10) t(i))
+SELECT b.bin, b.lower, b.upper, coalesce(c.n_rows, 0) AS n_rows, c.mean_probability, c.observed_rate
+FROM b LEFT JOIN c USING (bin)"""
