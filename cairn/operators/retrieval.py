@@ -11,8 +11,6 @@ from cairn.functions.text import chunk_udf, hashed_embedding, tokens
 
 PAGE_BREAK = "\f"
 CHUNK_KEY = ["file_id", "page", "chunk_no"]
-# Query vectors shipped to every task are capped at this many floats.
-MAX_BROADCAST_FLOATS = 50_000_000
 
 
 # ---- corpus -------------------------------------------------------------------
@@ -54,26 +52,35 @@ def embed(df: DataFrame, text: str = "text", out: str = "vector") -> DataFrame:
 
 # ---- exact search ------------------------------------------------------------------
 
-def _query_matrix(queries: DataFrame, qkey: str, vec: str):
-    rows = queries.select(qkey, vec).collect()
+# Query rows shipped to every task at once; with 256-dimensional vectors this
+# is about 100 MB of doubles. More queries are processed in several blocks.
+QUERY_BLOCK_ROWS = 50_000
+
+
+def _matrix(rows, dim_hint: int = 0):
     if not rows:
-        return np.zeros(0, dtype=np.int64), np.zeros((0, 0))
+        return np.zeros(0, dtype=np.int64), np.zeros((0, dim_hint))
     ids = np.array([r[0] for r in rows], dtype=np.int64)
     mat = np.array([np.asarray(r[1], dtype=np.float64) for r in rows])
     return ids, mat
 
 
-def _query_blocks(queries: DataFrame, qkey: str, vec: str) -> list[DataFrame]:
-    """The queries in blocks small enough to ship to every task: one block when
-    they fit, else hash buckets of the query key sized from a count."""
-    first = queries.select(vec).first()
-    dim = len(first[0]) if first is not None and first[0] is not None else 1
+def _query_blocks(queries: DataFrame, qkey: str, vec: str) -> list:
+    """The queries as (ids, matrix) blocks of at most ``QUERY_BLOCK_ROWS`` rows:
+    one collect when they fit, else hash buckets of the query key."""
+    rows = queries.select(qkey, vec).limit(QUERY_BLOCK_ROWS + 1).collect()
+    if len(rows) <= QUERY_BLOCK_ROWS:
+        return [_matrix(rows)]
     n = queries.count()
-    blocks = max(1, -(-(n * dim) // MAX_BROADCAST_FLOATS))
-    if blocks == 1:
-        return [queries]
+    blocks = -(-n // QUERY_BLOCK_ROWS)
     bucket = F.pmod(F.xxhash64(F.col(qkey)), F.lit(blocks))
-    return [queries.where(bucket == b) for b in range(blocks)]
+    out = []
+    for b in range(blocks):
+        part = queries.where(bucket == b).select(qkey, vec).limit(2 * QUERY_BLOCK_ROWS + 1).collect()
+        if len(part) > 2 * QUERY_BLOCK_ROWS:
+            raise ValueError("query key too skewed to split into blocks")
+        out.append(_matrix(part))
+    return out
 
 
 def _candidate_schema(qkey: str) -> str:
@@ -84,8 +91,8 @@ def nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: str = "q
                    vec: str = "vector") -> DataFrame:
     """The k chunks nearest each query by Euclidean distance, ties by chunk key.
 
-    Query vectors go to every task in blocks of checked size (one block unless
-    the queries are very many); each Arrow batch of chunks keeps only its own
+    Query vectors go to every task in blocks of at most ``QUERY_BLOCK_ROWS``
+    rows (one block unless the queries are very many); each Arrow batch of chunks keeps only its own
     k best per query, so the shuffle carries ``k x queries`` rows per batch,
     and a final window picks the global k.
     """
@@ -96,8 +103,8 @@ def nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: str = "q
     return out
 
 
-def _nearest_block(chunks: DataFrame, queries: DataFrame, k: int, qkey: str, vec: str) -> DataFrame:
-    qids, Q = _query_matrix(queries, qkey, vec)
+def _nearest_block(chunks: DataFrame, block, k: int, qkey: str, vec: str) -> DataFrame:
+    qids, Q = block
     sc = chunks.sparkSession.sparkContext
     bq = sc.broadcast((qids, Q))
 

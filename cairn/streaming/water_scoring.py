@@ -42,9 +42,10 @@ def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def score_batch(batch: DataFrame, model: TreeModel) -> tuple[DataFrame, DataFrame]:
-    """(scored accepted rows, rejected rows) of one batch; the earliest arrival
-    of a request id is the one kept."""
+def score_batch(batch: DataFrame, model: TreeModel) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(scored accepted rows, rejected rows, the validated batch) of one batch;
+    the earliest arrival of a request id is the one kept. The validated batch
+    is persisted for the batch's several writes; unpersist it after them."""
     v = validate_records(batch, "body", WATER_FIELDS, ["request_id", "station_id", "received_at"]).persist()
     first = v.groupBy("request_id").agg(F.min_by(F.struct(*[c for c in v.columns if c != "request_id"]),
                                                  F.col("received_at")).alias("r")).select("request_id", "r.*")
@@ -55,7 +56,7 @@ def score_batch(batch: DataFrame, model: TreeModel) -> tuple[DataFrame, DataFram
         (margin > 0).cast("int").alias("potability")).withColumn(
         "alert", F.col("potability") == 0)
     rejected = v.where(~F.col("accepted")).select("request_id", "station_id", "received_at", "errors")
-    return scored, rejected
+    return scored, rejected, v
 
 
 def _recent(existing: DataFrame, batch: DataFrame, horizon_days: int | None) -> DataFrame:
@@ -89,7 +90,7 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, model: TreeModel,
 
     def sink(batch: DataFrame, batch_id: int):
         s = batch.sparkSession
-        scored, rejected = score_batch(batch, model)
+        scored, rejected, validated = score_batch(batch, model)
         scored = scored.withColumn("received_date", F.to_date("received_at"))
         done = _recent(_existing(s, output, OUTPUT_SCHEMA_DATED), batch, redelivery_days).select("request_id")
         new = scored.join(done, "request_id", "left_anti")
@@ -108,6 +109,7 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, model: TreeModel,
         q_schema = "request_id bigint, station_id bigint, received_at timestamp, errors array<string>"
         seen = _existing(s, quarantine, q_schema).select("request_id", "received_at")
         rejected.join(seen, ["request_id", "received_at"], "left_anti").write.mode("append").parquet(quarantine)
+        validated.unpersist()
 
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -78,7 +78,7 @@ def test_render_template_keeps_braces_in_values(spark):
 def test_query_blocks_give_the_same_answer(spark, monkeypatch):
     _, _, chunks, queries = _data(spark, seed=3)
     whole = sorted(tuple(r) for r in rt.nearest_chunks(chunks, queries, 4).collect())
-    monkeypatch.setattr(rt, "MAX_BROADCAST_FLOATS", 40)  # forces blocks of two or three queries
+    monkeypatch.setattr(rt, "QUERY_BLOCK_ROWS", 3)  # forces blocks of a few queries
     assert len(rt._query_blocks(queries, "question_id", "vector")) > 1
     blocked = sorted(tuple(r) for r in rt.nearest_chunks(chunks, queries, 4).collect())
     assert blocked == whole
