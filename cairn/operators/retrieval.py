@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.text import chunk_udf, hashed_embedding, tokens
+from cairn.sources.tables import spread
 
 PAGE_BREAK = "\f"
 CHUNK_KEY = ["file_id", "page", "chunk_no"]
@@ -41,7 +42,7 @@ def corpus_check(files: DataFrame, content: str = "content", min_documents: int
 
 def chunk_pages(pages: DataFrame, size: int = 1000, overlap: int = 200) -> DataFrame:
     """Chunks of every page, numbered within the page; pages never mix."""
-    return pages.select("file_id", "source", "page",
+    return spread(pages).select("file_id", "source", "page",
                         F.posexplode(chunk_udf(size, overlap)(F.col("text"))).alias("chunk_no", "text")).select(
         "file_id", "source", "page", F.col("chunk_no").cast("int"), "text")
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.functions.trees import TreeModel
+from cairn.sources.tables import spread
 
 
 @dataclass
@@ -152,6 +153,6 @@ def tree_shap(df: DataFrame, model: TreeModel, key: str, features: list[str]) ->
             })
 
     cols = [F.col(key)] + [F.col(f).cast("double").alias(f) for f in features]
-    out = df.select(*cols).mapInPandas(run, SHAP_SCHEMA.format(key=key))
+    out = spread(df.select(*cols)).mapInPandas(run, SHAP_SCHEMA.format(key=key))
     # NaN inputs stay NaN in value, as stored; a null input is reported as null.
     return out.withColumn("value", F.when(F.isnan("value"), None).otherwise(F.col("value")))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from cairn.functions.trees import TreeModel, sigmoid
 from cairn.sources.requests import WATER_FIELDS, validate_records
+from cairn.sources.tables import spread
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -46,7 +47,8 @@ def score_batch(batch: DataFrame, model: TreeModel) -> tuple[DataFrame, DataFram
     """(scored accepted rows, rejected rows, the validated batch) of one batch;
     the earliest arrival of a request id is the one kept. The validated batch
     is persisted for the batch's several writes; unpersist it after them."""
-    v = validate_records(batch, "body", WATER_FIELDS, ["request_id", "station_id", "received_at"]).persist()
+    v = validate_records(spread(batch), "body", WATER_FIELDS,
+                         ["request_id", "station_id", "received_at"]).persist()
     first = v.groupBy("request_id").agg(F.min_by(F.struct(*[c for c in v.columns if c != "request_id"]),
                                                  F.col("received_at")).alias("r")).select("request_id", "r.*")
     accepted = first.where("accepted")
