@@ -6,6 +6,7 @@ SCHEMA = "policy string, episode_id bigint, step int, reward double, done boolea
 
 
 def test_returns(spark):
+    # step logs made up for the test
     rows = [
         ("random", 1, 0, 1.0, False, False), ("random", 1, 1, 2.0, True, False),
         ("random", 1, 1, 2.0, True, False),  # delivered twice

@@ -11,6 +11,7 @@ from cairn.operators import sampling
 
 
 def _rows(spark):
+    # labelled rows made up for the test
     # 3 classes of uneven size, plus exact copies of some rows
     data = [(i, i % 3 if i % 7 else 1) for i in range(1, 1001)] + [(5, 2), (5, 2), (10, 1)]
     return spark.createDataFrame(data, "id bigint, y int")
