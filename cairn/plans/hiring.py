@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.trees import load_model, tree_margin_sql
+from cairn.functions.trees import load_model, sigmoid, tree_margin_sql
 from cairn.operators import features, metrics, sampling
 from cairn.operators.scoring import threshold_decision
 from cairn.session import job_dir
@@ -74,7 +74,6 @@ def hiring_stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hiring_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each label within the train and test split."""
-    from pyspark.sql import Window
     s = hiring_stratified_split(spark, tables_dir)
     counts = s.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("split")))
@@ -131,7 +130,6 @@ def hiring_model(spark, tables_dir):
 
 
 def _decisions(spark, tables_dir) -> DataFrame:
-    from cairn.functions.trees import sigmoid
     df = applicants(spark, tables_dir)
     scored = hiring_model(spark, tables_dir).with_margin(df, [KEY, "source"]).select(
         KEY, "source", sigmoid(F.col("margin")).alias("probability"))
