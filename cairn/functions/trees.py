@@ -15,11 +15,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A model larger than this is not a "small node table" and is refused.
 MAX_MODEL_NODES = 200_000
+# Models up to this many nodes compile to one expression; larger ones (deep,
+# many-round boosting) are walked level by level with numpy in Arrow batches,
+# which keeps plans small where a giant expression would not fit the JIT.
+MAX_EXPRESSION_NODES = 2_000
 
 
 @dataclass
@@ -130,8 +137,74 @@ class TreeModel:
 
         return build(0, 0)
 
+    @property
+    def n_nodes(self) -> int:
+        return sum(len(t) for t in self.trees.values())
+
+    def _arrays(self):
+        """Per tree: feature index, threshold, missing-left, children and leaf
+        value by position; the last position is a sink for missing children."""
+        feats = {f: i for i, f in enumerate(self.used_features)}
+        out = []
+        for t in sorted(self.trees):
+            nodes = self.trees[t]
+            ids = sorted(nodes)
+            pos = {nid: i for i, nid in enumerate(ids)}
+            sink = len(ids)
+            m = sink + 1
+            fi = np.full(m, -1, dtype=np.int64)
+            thr = np.full(m, np.nan)
+            ml = np.zeros(m, dtype=bool)
+            left = np.full(m, sink, dtype=np.int64)
+            right = np.full(m, sink, dtype=np.int64)
+            leaf = np.zeros(m)
+            for nid, n in nodes.items():
+                i = pos[nid]
+                if n.is_leaf:
+                    leaf[i] = float(n.leaf_value or 0.0)
+                    continue
+                fi[i] = feats[n.feature]
+                thr[i] = np.nan if n.threshold is None else n.threshold
+                ml[i] = n.missing_left
+                left[i] = pos.get(n.left, sink)
+                right[i] = pos.get(n.right, sink)
+            out.append((pos.get(0, sink), fi, thr, ml, left, right, leaf, m))
+        return out
+
+    def margin_numpy(self, X: np.ndarray, arrays=None) -> np.ndarray:
+        """Margins of a batch (rows x used features, NaN for missing)."""
+        total = np.zeros(len(X))
+        for root, fi, thr, ml, left, right, leaf, m in (arrays or self._arrays()):
+            pos = np.full(len(X), root, dtype=np.int64)
+            active = fi[pos] >= 0
+            for _ in range(m):
+                if not active.any():
+                    break
+                idx = np.nonzero(active)[0]
+                p = pos[idx]
+                x = X[idx, fi[p]]
+                with np.errstate(invalid="ignore"):
+                    go_left = np.where(np.isnan(x), ml[p], x <= thr[p])
+                pos[idx] = np.where(go_left, left[p], right[p])
+                active[idx] = fi[pos[idx]] >= 0
+            total += leaf[pos]
+        return total
+
+    def _margin_udf(self) -> Column:
+        arrays = self._arrays()
+        walk = self.margin_numpy
+
+        @F.pandas_udf(T.DoubleType())
+        def margin(*cols: pd.Series) -> pd.Series:
+            X = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
+            return pd.Series(walk(X, arrays))
+
+        return margin(*[F.col(self.input_name(f)) for f in self.used_features])
+
     def margin(self) -> Column:
         """Sum of the trees' leaf values over the columns of ``inputs``."""
+        if self.n_nodes > MAX_EXPRESSION_NODES:
+            return self._margin_udf()
         total = None
         for t in sorted(self.trees):
             c = self.tree_column(t)

@@ -92,3 +92,16 @@ def test_matches_brute_force_and_margin(spark, model):
         assert base + sum(phi.values()) == pytest.approx(margins[i])
     # an unused feature gets exactly zero
     assert all(got[(i, "is_rich")]["shap"] == 0.0 for i, *_ in rows)
+
+
+def test_walked_margin_equals_expression(spark, model, monkeypatch):
+    import cairn.functions.trees as trees
+    from pyspark.sql import functions as F
+    rows = [(i, p, b, u, 0.0) for i, (p, b, u) in enumerate(
+        [(None, 1000.0, 1.0), (150000.0, 5000.0, 0.0), (300000.0, 4000.0, 1.0), (420000.0, 9000.0, 0.0),
+         (float("nan"), 3999.0, 1.0), (460000.0, None, None)])]
+    df = spark.createDataFrame(rows, "id bigint, price double, balance double, is_urgent double, is_rich double")
+    expr = {r["id"]: r["margin"] for r in model.with_margin(df, ["id"]).collect()}
+    monkeypatch.setattr(trees, "MAX_EXPRESSION_NODES", 0)
+    walked = {r["id"]: r["margin"] for r in model.with_margin(df, ["id"]).collect()}
+    assert walked == pytest.approx(expr)
