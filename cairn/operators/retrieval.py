@@ -145,12 +145,14 @@ def _nearest_block(chunks: DataFrame, block, k: int, qkey: str, vec: str) -> Dat
 # ---- approximate search ----------------------------------------------------------
 
 def approx_nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: str = "question_id",
-                          vec: str = "vector", n_lists: int | None = None, n_probe: int = 8,
+                          vec: str = "vector", n_lists: int | None = None, n_probe: int | None = None,
                           seed: int = 7) -> DataFrame:
     """Approximate k-nearest search with an inverted file: chunks are grouped by
-    their nearest k-means centroid, each query probes its ``n_probe`` nearest
-    lists, and exact distances are computed only inside them. Distances are
-    true distances; recall grows with ``n_probe``."""
+    their nearest k-means centroid (sqrt(n) lists by default), each query
+    probes its ``n_probe`` nearest lists (by default a quarter of them, at
+    least 16), and exact distances are computed only inside them. Distances
+    are true distances; recall grows with ``n_probe`` (hashed term vectors
+    cluster loosely, so fewer probes lose recall quickly)."""
 
     n = chunks.count()
     lists = n_lists or max(1, int(np.sqrt(max(n, 1))))
@@ -158,7 +160,7 @@ def approx_nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: s
     km = KMeans(k=lists, seed=seed, featuresCol="_x", predictionCol="_list", maxIter=10).fit(feats)
     centers = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()])  # lists x dim
     assigned = km.transform(feats).select(*CHUNK_KEY, vec, "_list")
-    probe = min(n_probe, len(centers))
+    probe = min(n_probe or max(16, -(-len(centers) // 4)), len(centers))
 
     sc = chunks.sparkSession.sparkContext
     bc = sc.broadcast(centers)

@@ -56,10 +56,13 @@ def test_mmr_picks_are_distinct(spark):
         .where("n <> 3").count() == 0
 
 
-def test_approximate_recall(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_recall(spark, data_root, scale):
+    import os
     from cairn.plans import retrieval
-    chunks = retrieval.chunk_vectors(spark, sf001)
-    qv = retrieval.question_vectors(spark, sf001)
+    tables = os.path.join(data_root, scale)
+    chunks = retrieval.chunk_vectors(spark, tables)
+    qv = retrieval.question_vectors(spark, tables)
     exact = {(r["question_id"], r["file_id"], r["page"], r["chunk_no"])
              for r in rt.nearest_chunks(chunks, qv, 3).collect()}
     approx = rt.approx_nearest_chunks(chunks, qv, 3).collect()
