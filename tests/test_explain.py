@@ -68,3 +68,28 @@ def test_isotonic_map_laws(spark):
 def test_partial_dependence_on_a_subset_of_features(spark, model, rows):
     out = dependence.partial_dependence(rows, model, ["balance"], 5).collect()
     assert [r["grid_index"] for r in sorted(out, key=lambda r: r["grid_index"])] == list(range(5))
+
+
+def test_permutation_importance_within_tolerance_of_exact_expectation(spark, sf001):
+    """The expected accuracy over all permutations replaces each row's value by
+    every observed value, weighted by its frequency."""
+    import math
+    from cairn.plans.health import diabetes_model, survey, survey_features
+    model = diabetes_model(spark, sf001)
+    df = survey(spark, sf001).cache()
+    n = df.count()
+    feats = survey_features(df)
+    got = {r["feature"]: r["importance_mean"] for r in permutation.permutation_importance(
+        df, model, "respondent_id", "diabetes", feats, 30, 42).collect()}
+    scored = model.with_margin(df, ["diabetes"])
+    base = scored.agg(F.avg(((F.col("margin") > 0).cast("int") == F.col("diabetes")).cast("double"))).first()[0]
+    tol = 4 * math.sqrt(base * (1 - base) / (30 * n)) + 0.001
+    for f in model.used_features[:6]:
+        values = df.groupBy(f).count().collect()
+        arr = F.array(*[F.struct(F.lit(float(r[f])).alias("v"), F.lit(r["count"] / n).alias("w")) for r in values])
+        forced = df.select("diabetes", *feats, F.explode(arr).alias("_k")).select(
+            "diabetes", *feats, "_k.v", "_k.w")
+        m = model.with_margin(forced, ["diabetes", "w"], {f: F.col("v")})
+        expected = m.agg(F.sum(((F.col("margin") > 0).cast("int") == F.col("diabetes")).cast("double")
+                               * F.col("w"))).first()[0] / n
+        assert abs(got[f] - (base - expected)) <= tol, (f, got[f], base - expected, tol)
