@@ -63,6 +63,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back: later
     passes scan the columns they need, and a lost executor does not force
     recomputing the whole lineage."""
-    path = job_dir(df.sparkSession, name)
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
