@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cairn.llm import mixing, near_duplicates, packing, sharding, token_counts, toxicity, url_reputation
 from cairn.llm.license_scan import license_notices
+from cairn.llm.vector_duplicates import vector_groups
+from cairn.llm.vector_search import top_inner_products
 from cairn.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -110,3 +112,16 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     found = read_table(spark, tables_dir, "documents").select("doc_id", license_notices().alias("found"))
     return found.select("doc_id", "found.*").drop("spans")
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding at a cosine of 0.9."""
+    groups = vector_groups(read_table(spark, tables_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding, in steps of 1/256."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding"))
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
