@@ -12,14 +12,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
 # Byte tables for UTF-8 text. Only ASCII bytes change, so other characters stay whole.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 ALNUM_OR_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in LOWER_ASCII)
 
 
+def small_batches() -> None:
+    """Let the session hand texts to Python in small batches; ten thousand long rows at once would crowd a worker."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The array in order, in runs of at least one row and about ``max_bytes``; nulls become empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

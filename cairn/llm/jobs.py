@@ -20,7 +20,7 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 # A page's title is the opening of the text that it shows.
 TITLE_CHARS = 60
 # How much a training mixture flattens the corpus's own shares of tokens; 1 leaves them as they are.
-FLATTENING = {"source": 0.7, "lang": 0.85, "topic": 0.9}
+FLATTENING = {"source": 0.8, "lang": 0.9, "topic": 0.95}
 
 
 def tokenizer_path() -> str:
@@ -34,7 +34,7 @@ def _held_out() -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned without the held-out quarter of the labels."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    model = toxicity.fit_toxicity(docs.join(labels.where(~_held_out()), "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels.where(~_held_out()))
     scored = docs.select("doc_id", "lang", _held_out().alias("held_out"), toxicity.toxicity_score(model).alias("score"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
                          (F.col("score") >= toxicity.toxicity_threshold(model)).alias("rejected"))

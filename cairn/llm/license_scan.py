@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow_text import ALNUM_OR_SPACE, slices, translate
+from cairn.llm.arrow_text import ALNUM_OR_SPACE, slices, small_batches, translate
 
 # Phrases of whole words and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -127,4 +127,5 @@ def license_notices(text: str = "text", phrases: dict[str, str] = PHRASES, notic
                 rows += [_row(int(n), *finder(t)) for t, n in zip(spaced, counts)]
             yield pa.array(rows, kind)
 
+    small_batches()
     return scan(F.col(text))

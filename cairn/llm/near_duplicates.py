@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow_text import LOWER_ASCII, hash_strings, mix, slices, split_words, translate
+from cairn.llm.arrow_text import LOWER_ASCII, hash_strings, mix, slices, small_batches, split_words, translate
 from cairn.llm.components import connected_components
+from cairn.llm.sieve import sift
 from cairn.session import cut_lineage
 
 WORDS = 5
@@ -145,6 +146,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     no shingles and link with nothing. Rows that share an id count as one
     document; a null id gets a null component. Other columns are ignored.
     """
+    small_batches()
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = cut_lineage(rows.mapInArrow(
         _signed(bands_for(threshold)), "id long, n_shingles long, f1 long, f2 long, bands array<long>"), "signatures")
@@ -153,7 +155,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spread = classes.select("a", F.explode("bands").alias("key"))
     members = cut_lineage(spread.join(spread.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key"), "buckets")
     candidates = members.select(F.col("a").alias("id")).distinct()
-    sets = cut_lineage(rows.join(candidates, "id", "left_semi").mapInArrow(_shingled, "id long, shingles array<long>")
+    near = sift(rows, candidates, "id").where("maybe").drop("maybe")
+    sets = cut_lineage(near.join(candidates, "id", "left_semi").mapInArrow(_shingled, "id long, shingles array<long>")
                        .dropDuplicates(["id"]), "shingles")
 
     central = members.groupBy("a").agg(F.sum("size").alias("weight"))
@@ -213,8 +216,10 @@ def _rarest_shared(left: DataFrame, sets: DataFrame, threshold: float) -> DataFr
         shared.withColumn("common", F.count("*").over(own))
         .withColumn("place", F.col("n") - F.col("common") + F.row_number().over(own.orderBy("freq", "shingle")))
         .where(F.col("place") <= first(t))
-        .withColumn("short", F.col("place") <= first(2 * t / (1 + t))).drop("freq", "place"), "rare")
-    other = rare.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("id", "component", "n", "common")))
-    enough = F.least("common", "common2") * (t.denominator + t.numerator) >= (F.col("n") + F.col("n2")) * t.numerator
+        .withColumn("short", F.col("place") <= first(2 * t / (1 + t))).drop("freq"), "rare")
+    other = rare.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("id", "component", "n", "common", "place")))
+    # No more than this can be common if the two sets first meet in this shingle.
+    most = F.least("common", "common2", F.col("n") - F.col("place") + 1, F.col("n2") - F.col("place2") + 1)
+    enough = most * (t.denominator + t.numerator) >= (F.col("n") + F.col("n2")) * t.numerator
     return rare.where("short").join(other, "shingle").where("component <> component2 AND n <= n2").where(enough).select(
         F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cairn.llm.arrow_text import slices, split_words
+from cairn.llm.arrow_text import slices, small_batches, split_words
 
 # Merged pieces that a task remembers before it starts afresh; this bounds memory, not the counts.
 REMEMBERED = 400_000
@@ -95,4 +95,5 @@ def token_count(tokenizer_path: str, text: str = "text") -> Column:
                 out.append(np.diff(total[ends]))
             yield pa.array(np.concatenate(out), pa.int64())
 
+    small_batches()
     return count(F.col(text))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow_text import ALNUM_OR_SPACE, hash_strings, slices, split_words, translate
+from cairn.llm.arrow_text import ALNUM_OR_SPACE, hash_strings, slices, small_batches, split_words, translate
 
 BUCKETS = 1 << 16
 DIMENSION = 12
@@ -182,20 +182,22 @@ def _best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float(cuts[max(runs, key=len)].mean())
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", lang: str = "lang",
-                 max_per_class: int = 2500, least_per_lang: int = 20, seed: int = 7) -> ToxicityModel:
-    """Train on at most ``max_per_class`` labelled texts of each class, chosen by a hash of the text.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
+                 lang: str = "lang", max_per_class: int = 2500, least_per_lang: int = 20, seed: int = 7) -> ToxicityModel:
+    """Train on at most ``max_per_class`` labelled documents of each class, chosen by a hash of their key.
 
-    Three quarters of them train the network. The rest calibrates its
-    probabilities and sets a threshold for each language that has at least
-    ``least_per_lang`` toxic examples there; other languages share one.
-    Rows without text or label are not learned from. If a class is missing,
-    the model scores every text 0.
+    Only the chosen documents' texts leave the scan. Three quarters of them
+    train the network. The rest calibrates its probabilities and sets a
+    threshold for each language that has at least ``least_per_lang`` toxic
+    examples there; other languages share one. Rows without text, key or label
+    are not learned from. If a class is missing, the model scores every text 0.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"),
-                            F.col(lang).alias("lang")).where("text IS NOT NULL AND toxic IN (0, 1)")
-    mixed = known.withColumn("h", F.xxhash64(F.lit(seed), "text"))
-    drawn = [mixed.where(F.col("toxic") == y).orderBy("h", "text", "lang").limit(max_per_class).toArrow() for y in (0, 1)]
+    known = docs.select(key).join(labels.select(key, F.col(toxic).cast("int").alias("toxic")).where("toxic IN (0, 1)"), key)
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    mixed = known.withColumn("h", F.xxhash64(F.lit(seed), key))
+    texts = docs.select(key, F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL")
+    drawn = [texts.join(F.broadcast(mixed.where(F.col("toxic") == y).orderBy("h", key).limit(max_per_class)), key)
+             .select("h", "toxic", "lang", "text").toArrow().sort_by([("h", "ascending"), ("text", "ascending")]) for y in (0, 1)]
     sample = pa.concat_tables(drawn).combine_chunks()
     if min(d.num_rows for d in drawn) == 0:
         return ToxicityModel(np.zeros((BUCKETS, DIMENSION), np.float32),
@@ -211,7 +213,6 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     check = held if held.any() else ~held
     p = np.clip(raw_scores(model, texts.filter(pa.array(check))), 1e-12, 1 - 1e-12)
     y = labels[check]
-    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     weight = np.array([counts[c] / max((y == c).sum(), 1) for c in (0, 1)])[y]
     _calibrate(model, np.log(p / (1 - p)), y, weight * len(y) / weight.sum())
     scores = raw_scores(model, texts.filter(pa.array(check)))
@@ -231,6 +232,7 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
         for texts in parts:
             yield pa.array(raw_scores(model, texts), pa.float64())
 
+    small_batches()
     return score(F.col(text))
 
 
