@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import jobs, near_duplicates, toxicity
+from cairn.llm.sieve import sift
 from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that reach their language's toxicity threshold, learned from the labelled ones."""
-    model = toxicity.fit_toxicity(docs.join(read_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(toxicity.toxicity_score(model) < toxicity.toxicity_threshold(model))
 
 
@@ -24,7 +25,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = near_duplicates.near_duplicate_groups(docs)
     copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    sifted = sift(docs, copies, "doc_id")
+    alone = sifted.where("NOT maybe").select(docs.columns)
+    return alone.union(sifted.where("maybe").select(docs.columns).join(copies, "doc_id", "left_anti").select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
