@@ -1,6 +1,6 @@
 """Whole-text word handling on Arrow arrays, without a Python loop over words.
 
-Texts are cut into runs of whole rows that hold a few megabytes, so a task's
+Texts are cut into runs of whole rows that hold about a megabyte, so a task's
 memory follows the longest single text and not the size of a batch.
 """
 
@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 << 20
-BATCH_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 # Byte tables for UTF-8 text. Only ASCII bytes change, so other characters stay whole.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))

@@ -10,6 +10,7 @@ and only the rest runs through the merge rules, once for each distinct piece.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from cairn.llm.arrow_text import slices, small_batches, split_words
 
 # Merged pieces that a task remembers before it starts afresh; this bounds memory, not the counts.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -69,8 +70,8 @@ class _Counter:
             self.merged.clear()
         split = [None if w in self.single else self._pieces(w) for w in words]
         new = list({p for parts in split if parts for p in parts if p not in self.single and p not in self.merged})
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
+        for at in range(0, len(new), 5_000):
+            part = new[at:at + 5_000]
             self.merged.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
         return np.array([1 if parts is None else sum(1 if p in self.single else self.merged[p] for p in parts)
                          for parts in split], np.int64)
@@ -86,6 +87,7 @@ def token_count(tokenizer_path: str, text: str = "text") -> Column:
 
     @F.arrow_udf("long")
     def count(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
         counter = _Counter(Tokenizer.from_str(stored), single, pattern)
         for texts in parts:
             out = [np.empty(0, np.int64)]
