@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 
 from cairn.llm.arrow_text import slices, small_batches, split_words
 
-# Merged pieces that a task remembers before it starts afresh; this bounds memory, not the counts.
-REMEMBERED = 100_000
+# Words and merged pieces that a task remembers before it starts afresh; this bounds memory, not the counts.
+REMEMBERED = 200_000
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -37,7 +38,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 def single_token_words(tokenizer: Tokenizer) -> frozenset[str]:
     """Strings that the tokenizer turns into exactly one token when they stand alone."""
     words = [tokenizer.decode([i]).strip() for i in range(tokenizer.get_vocab_size(with_added_tokens=False))]
-    words = sorted({w for w in words if w and w.isascii() and w.isprintable()})
+    words = sorted({w for w in words if w and w.isprintable()})
     return frozenset(w for w, e in zip(words, tokenizer.encode_batch(words, add_special_tokens=False)) if len(e.ids) == 1)
 
 
@@ -59,22 +60,41 @@ class _Counter:
 
     def __init__(self, tokenizer: Tokenizer, single: frozenset[str], pattern: str):
         self.tokenizer, self.single, self.pieces = tokenizer, single, regex.compile(pattern).findall
-        self.merged: dict[str, int] = {}
-
-    def _pieces(self, word: str) -> list[str]:
-        """Pre-tokens of plain ASCII; whatever normalisation or special tokens could change stays whole."""
-        return self.pieces(word.lower()) if word.isascii() and word.isprintable() and "<|" not in word else [word]
+        suffix = json.loads(tokenizer.to_str())["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.merged, self.known = dict.fromkeys(single, 1), dict.fromkeys(single, 1)
+
+    def _pieces(self, word: str) -> list[str] | None:
+        """Pre-tokens of the word; none if normalisation or special tokens could change them."""
+        plain = word.isascii() or (is_normalized("NFC", word) and not any(c in word for c in "\u03a3\u0130"))
+        return self.pieces(word.lower()) if plain and word.isprintable() and "<|" not in word else None
+
+    def _merge(self, pieces: list[str]) -> np.ndarray:
+        """Tokens of each piece from one pass over all of them, told apart by the tokens that end a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.int64)
+        last = np.flatnonzero(self.ends[ids])
+        if len(last) == len(pieces):
+            return np.diff(last, prepend=-1)
+        return np.array([len(self.tokenizer.encode(p, add_special_tokens=False)) for p in pieces])
 
     def __call__(self, words: list[str]) -> np.ndarray:
-        if len(self.merged) > REMEMBERED:
-            self.merged.clear()
-        split = [None if w in self.single else self._pieces(w) for w in words]
-        new = list({p for parts in split if parts for p in parts if p not in self.single and p not in self.merged})
-        for at in range(0, len(new), 5_000):
-            part = new[at:at + 5_000]
-            self.merged.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        return np.array([1 if parts is None else sum(1 if p in self.single else self.merged[p] for p in parts)
-                         for parts in split], np.int64)
+        for memory in (self.merged, self.known):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+                memory.update(dict.fromkeys(self.single, 1))
+        fresh = [w for w in words if w not in self.known]
+        split = [self._pieces(w) for w in fresh]
+        new = list({p for parts in split if parts for p in parts if p not in self.merged})
+        for at in range(0, len(new), 500):
+            self.merged.update(zip(new[at:at + 500], self._merge(new[at:at + 500]).tolist()))
+        merged = self.merged
+        for word, parts in zip(fresh, split):
+            if parts is None:
+                self.known[word] = len(self.tokenizer.encode(word, add_special_tokens=False))
+            else:
+                self.known[word] = merged[parts[0]] if len(parts) == 1 else sum([merged[p] for p in parts])
+        return np.array([self.known[w] for w in words], np.int64)
 
 
 def token_count(tokenizer_path: str, text: str = "text") -> Column:
@@ -91,7 +111,7 @@ def token_count(tokenizer_path: str, text: str = "text") -> Column:
         counter = _Counter(Tokenizer.from_str(stored), single, pattern)
         for texts in parts:
             out = [np.empty(0, np.int64)]
-            for part in slices(texts):
+            for part in slices(texts, 4 << 20):
                 ends, codes, vocabulary = split_words(part)
                 total = np.concatenate([[0], np.cumsum(counter(vocabulary.to_pylist())[codes])]) if len(codes) else np.zeros(1, np.int64)
                 out.append(np.diff(total[ends]))
