@@ -17,14 +17,12 @@ from cairn.sources.tables import read_table
 CHUNK_SIZE, CHUNK_OVERLAP, TOP_K, FETCH_K, MMR_LAMBDA = 1000, 200, 3, 20, 0.5
 LANGUAGE_NAMES = {"es": "español"}
 DEFAULT_LANGUAGE = "English"
-# The answer prompt: fixed instructions, then the retrieved context, the question and the answer language.
+# The answer prompt, with the excerpts last so that the task is read first.
 ANSWER_TEMPLATE = (
-    "You answer questions using only the passages given below. "
-    "If the passages do not contain the answer, say that it was not found.\n\n"
-    "Passages: {context}\n"
-    "Question: {question}\n"
-    "Answer in: {language}\n"
-    "Answer:"
+    "A reader asks: {question}\n\n"
+    "Reply in {language}, in one or two sentences, from the excerpts below alone. "
+    "Say that nothing was found if they do not settle it.\n\n"
+    "{context}\n"
 )
 # Chunk size, k and search type of each retrieval setting compared by the sweep.
 SWEEP_SETTINGS = [(500, 3, "similarity"), (1000, 1, "similarity"), (2000, 5, "mmr"), (2000, 3, "mmr")]

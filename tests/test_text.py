@@ -67,3 +67,11 @@ def test_embedding_matches_python(spark):
         n = np.linalg.norm(v)
         expected = v / n if n else v
         assert np.allclose(got[i], expected, atol=1e-6)
+
+
+def test_chunks_worked_by_hand():
+    assert split_text("aa bb cc dd", 5, 0) == ["aa bb", "cc", "dd"]
+    assert split_text("aa bb cc dd", 6, 3) == ["aa bb", "bb cc", "cc dd"]
+    assert split_text("one\n\ntwo\nthree", 9, 0) == ["one", "two", "three"]
+    assert split_text("ab\n\n" + "x" * 12 + "\n\ncd", 5, 2)[0] == "ab"
+    assert split_text("x" * 12, 5, 2) == ["xxxxx", "xxxxx", "xxxxx", "xxx"]
