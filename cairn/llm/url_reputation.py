@@ -51,7 +51,9 @@ def registered_domain(host: Column) -> Column:
 
 
 def _strength(members: DataFrame, parent: str) -> float:
-    """Prior weight, in pages, of a parent's rate: large when its members differ no more than chance allows."""
+    """Prior weight, in pages, of a parent's rate: large when its members differ no more than chance allows.
+
+    It weighs at least one page, so a single outcome never decides alone."""
     groups = members.where("n > 0").groupBy(parent).agg(
         F.count("*").alias("c"), F.sum("n").alias("n"), F.sum("bad").alias("bad"),
         F.sum(F.col("n") * F.col("n")).alias("nn"), F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("bb"))
@@ -60,7 +62,7 @@ def _strength(members: DataFrame, parent: str) -> float:
     between = F.col("bb") - F.col("bad") * rate - chance * (F.col("c") - 1)
     room = chance * (F.col("n") - F.col("nn") / F.col("n") - (F.col("c") - 1))
     row = groups.agg(F.sum(between).alias("b"), F.sum(room).alias("r")).first()
-    alike = min(max((row["b"] or 0) / row["r"], 0.001), 0.999) if row["r"] and row["r"] > 0 else 0.1
+    alike = min(max((row["b"] or 0) / row["r"], 0.001), 0.5) if row["r"] and row["r"] > 0 else 0.1
     return 1 / alike - 1
 
 
