@@ -49,7 +49,7 @@ def _features(vocabulary: pa.Array) -> np.ndarray:
     """Embedding rows of each word, one column for the word and one for each prefix."""
     parts = [vocabulary, *(pc.utf8_slice_codeunits(vocabulary, 0, n) for n in PREFIXES)]
     salted = [hash_strings(p) + np.uint64(i * 0x9E3779B97F4A7C15 % 2**64) for i, p in enumerate(parts)]
-    return np.stack([(h >> np.uint64(17)) % np.uint64(BUCKETS) for h in salted], axis=1).astype(np.int64)
+    return np.stack([(h >> np.uint64(17)) % np.uint64(BUCKETS) for h in salted], axis=1).astype(np.int32)
 
 
 def _padded(ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +113,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, rate: float = 0.0
     docs = []
     for part in slices(texts):
         ends, codes, vocabulary = _words(part)
-        rows = _features(vocabulary)
-        docs += [rows[codes[a:b]] for a, b in zip(ends, ends[1:])]
+        docs += np.split(_features(vocabulary)[codes], ends[1:-1])
     model = _initial(docs, toxic, rng)
     weight = len(toxic) / (2 * np.maximum(np.bincount(toxic, minlength=2), 1))
     squares = np.full(BUCKETS, 1e-2, np.float32)
@@ -128,8 +127,8 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, rate: float = 0.0
 def _step(model: ToxicityModel, docs: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, rate: float,
           squares: np.ndarray) -> None:
     """One mini-batch: only the window that won each filter's maximum receives a gradient."""
-    features = np.concatenate([np.concatenate([d, np.full((PAD, d.shape[1]), -1)]) if len(d) else
-                               np.full((PAD + 1, len(PREFIXES) + 1), -1) for d in docs])
+    features = np.concatenate([np.concatenate([d, np.full((PAD, d.shape[1]), -1, np.int32)]) if len(d) else
+                               np.full((PAD + 1, len(PREFIXES) + 1), -1, np.int32) for d in docs])
     real = features[:, :1] >= 0
     vectors = model.embedding[features].sum(axis=1) * real
     lengths = np.array([max(len(d), 1) for d in docs])
@@ -221,6 +220,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         own = langs[check] == name
         if y[own].sum() >= least_per_lang:
             model.thresholds[name] = _best_threshold(scores[own], y[own])
+    del drawn, sample, texts
+    pa.default_memory_pool().release_unused()  # else the process keeps the sample's memory for the whole job
     return model
 
 
