@@ -39,7 +39,11 @@ def single_token_words(tokenizer: Tokenizer) -> frozenset[str]:
     """Strings that the tokenizer turns into exactly one token when they stand alone."""
     words = [tokenizer.decode([i]).strip() for i in range(tokenizer.get_vocab_size(with_added_tokens=False))]
     words = sorted({w for w in words if w and w.isprintable()})
-    return frozenset(w for w, e in zip(words, tokenizer.encode_batch(words, add_special_tokens=False)) if len(e.ids) == 1)
+    proven = set()
+    for at in range(0, len(words), 1000):
+        some = words[at:at + 1000]
+        proven.update(w for w, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)) if len(e.ids) == 1)
+    return frozenset(proven)
 
 
 def _split_pattern(tokenizer: Tokenizer) -> str:
@@ -48,7 +52,8 @@ def _split_pattern(tokenizer: Tokenizer) -> str:
         parts = [i for w in text.split() for i in tokenizer.encode(w, add_special_tokens=False).ids]
         return tokenizer.encode(text, add_special_tokens=False).ids == parts
 
-    steps = (json.loads(tokenizer.to_str())["pre_tokenizer"] or {}).get("pretokenizers", [])
+    # A part of a tokenizer is pickled as its JSON; that of the whole would include the vocabulary.
+    steps = json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers", []) if tokenizer.pre_tokenizer else []
     patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and s["behavior"] == "Removed" and s["invert"]]
     if len(patterns) != 1 or not same("a  word, and\nanother 12 "):
         raise ValueError("the tokenizer must drop white space and split words by one pattern")
@@ -60,7 +65,7 @@ class _Counter:
 
     def __init__(self, tokenizer: Tokenizer, single: frozenset[str], pattern: str):
         self.tokenizer, self.single, self.pieces = tokenizer, single, regex.compile(pattern).findall
-        suffix = json.loads(tokenizer.to_str())["model"]["end_of_word_suffix"]
+        suffix = tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.merged, self.known = dict.fromkeys(single, 1), dict.fromkeys(single, 1)
