@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,21 +155,24 @@ def extractive_generator(batch: pd.DataFrame) -> pd.Series:
 
 def generate_answers(df: DataFrame, generator: Callable[[pd.DataFrame], pd.Series] = extractive_generator,
                      retries: int = 2) -> DataFrame:
-    """Run ``generator`` over Arrow batches of prompts; a failing batch is retried
-    ``retries`` times, then its rows get a null answer and the error text."""
+    """Run ``generator`` over the prompts, one question at a time.
+
+    A failing question is retried ``retries`` times, then gets a null answer and
+    the error text; the others keep their answers."""
+    def ask(question: pd.DataFrame) -> tuple[str | None, int, str | None]:
+        error = None
+        for attempt in range(1, retries + 2):
+            try:
+                return generator(question).iloc[0], attempt, None
+            except Exception as e:  # the generator is user code; record and retry
+                error = f"{type(e).__name__}: {e}"
+        return None, retries + 1, error
+
     def run(batches):
         for b in batches:
-            answer, err, attempts = None, None, 0
-            for attempts in range(1, retries + 2):
-                try:
-                    answer, err = generator(b), None
-                    break
-                except Exception as e:  # the generator is user code; record and retry
-                    err = f"{type(e).__name__}: {e}"
-            yield pd.DataFrame({"question_id": b["question_id"], "prompt": b["prompt"],
-                                "answer": answer if answer is not None else pd.Series([None] * len(b)),
-                                "attempts": np.full(len(b), attempts, dtype=np.int32),
-                                "error": pd.Series([err] * len(b), dtype=object)})
+            replies = [ask(b.iloc[i:i + 1].reset_index(drop=True)) for i in range(len(b))]
+            yield b[["question_id", "prompt"]].reset_index(drop=True).join(
+                pd.DataFrame(replies, columns=["answer", "attempts", "error"]))
 
     return df.mapInPandas(run, "question_id bigint, prompt string, answer string, attempts int, error string")
 

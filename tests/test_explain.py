@@ -93,3 +93,17 @@ def test_permutation_importance_within_tolerance_of_exact_expectation(spark, sf0
         expected = m.agg(F.sum(((F.col("margin") > 0).cast("int") == F.col("diabetes")).cast("double")
                                * F.col("w"))).first()[0] / n
         assert abs(got[f] - (base - expected)) <= tol, (f, got[f], base - expected, tol)
+
+
+def test_permutation_moves_nulls_like_other_values(spark, model, rows):
+    """Half of each column is null; labels are the model's own predictions, so every harmful swap counts."""
+    feats = ["price", "balance"]
+    holes = rows.withColumns({f: F.when(F.col("id") % (i + 2) != 0, F.col(f)) for i, f in enumerate(feats)}).drop("y")
+    labelled = holes.join(model.with_margin(holes, ["id"]), "id").withColumn("y", (F.col("margin") > 0).cast("int")).drop("margin").cache()
+    got = {r["feature"]: r["importance_mean"] for r in permutation.permutation_importance(
+        labelled, model, "id", "y", [*feats, "is_urgent", "is_rich"], repeats=100, seed=3).collect()}
+    for f in feats:
+        donors = labelled.select(F.col("id").alias("donor"), F.col(f).alias("v"))
+        scored = model.with_margin(labelled.crossJoin(donors), ["y"], {f: F.col("v")})
+        right = scored.agg(F.avg(((F.col("margin") > 0).cast("int") == F.col("y")).cast("double"))).first()[0]
+        assert got[f] == pytest.approx(1 - right, abs=0.015), f

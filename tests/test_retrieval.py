@@ -85,3 +85,17 @@ def test_query_blocks_give_the_same_answer(spark, monkeypatch):
     assert len(rt._query_blocks(queries, "question_id", "vector")) > 1
     blocked = sorted(tuple(r) for r in rt.nearest_chunks(chunks, queries, 4).collect())
     assert blocked == whole
+
+
+def test_a_failing_question_leaves_the_other_answers(spark):
+    from cairn.plans import retrieval
+
+    def generator(batch):
+        # Made up for the test: a language model that refuses one prompt.
+        if (batch["prompt"] == "bad").any():
+            raise ValueError("refused")
+        return batch["prompt"].str.upper()
+
+    asked = spark.createDataFrame([(1, "good"), (2, "bad"), (3, "fine")], "question_id bigint, prompt string").coalesce(1)
+    out = {r["question_id"]: (r["answer"], r["attempts"], r["error"]) for r in retrieval.generate_answers(asked, generator).collect()}
+    assert out == {1: ("GOOD", 1, None), 2: (None, 3, "ValueError: refused"), 3: ("FINE", 1, None)}
