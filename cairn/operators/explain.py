@@ -38,8 +38,8 @@ def waterfall(shap: DataFrame, key: str, max_display: int = 10) -> DataFrame:
 def shap_summary(shap: DataFrame) -> DataFrame:
     """Per feature: mean |shap|, min, max and interpolated quartiles, ranked by mean |shap|.
 
-    Quartiles come from bracketed exact selection, so no feature's values are
-    ever held by one task.
+    Quartiles come from sorted value counts, so no feature's values are ever
+    held by one task.
     """
     q = exact_quantiles_long(shap, "feature", "shap", [0.25, 0.5, 0.75])
     s = shap.groupBy("feature").agg(

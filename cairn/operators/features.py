@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from cairn.operators.quantiles import exact_quantiles
 
-# A categorical column with more distinct values than this is refused.
-MAX_CATEGORIES = 10_000
 # percentile_approx accuracy: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
 
@@ -56,7 +54,7 @@ def fit_quantiles(df: DataFrame, columns: list[str], probs: list[float], approx:
                   ) -> dict[str, list[float | None]]:
     """Quantiles per column ignoring nulls and NaN.
 
-    Exact: interpolated at position (n-1)p by bracketed selection
+    Exact: interpolated at position (n-1)p from sorted value counts
     (``cairn.operators.quantiles``), which never holds a column in one task.
     ``approx`` uses ``percentile_approx`` with rank error below n / 10,000.
     """
@@ -80,15 +78,8 @@ def robust_values(quantiles: dict[str, list[float | None]]) -> dict[str, Column]
 # ---- one-hot ----------------------------------------------------------------
 
 def fit_categories(df: DataFrame, columns: list[str]) -> dict[str, list]:
-    """Distinct non-null values per column, ascending."""
-    out = {}
-    for c in columns:
-        vals = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct()
-                .limit(MAX_CATEGORIES + 1).collect()]
-        if len(vals) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories")
-        out[c] = sorted(vals)
-    return out
+    """Distinct non-null values per column, ascending. Each becomes a column of the encoded table."""
+    return {c: sorted(r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().collect()) for c in columns}
 
 
 def one_hot_values(categories: dict[str, list]) -> dict[str, Column]:

@@ -1,130 +1,61 @@
-"""Exact quantiles that scale: approximate brackets, then exact selection.
-
-``percentile`` keeps every distinct value of a group in one aggregation
-buffer, which does not survive a column of billions of distinct values. Here
-each needed order statistic (the values at ranks floor and ceil of (n-1)p) is
-found in three distributed steps:
-
-1. ``percentile_approx`` (rank error at most n / accuracy) gives, per rank, a
-   bracket [L, U] that must contain the value of that rank.
-2. One pass counts, per rank, the rows below L and inside [L, U]; the small
-   table of targets is broadcast and joined on the group, so no data shuffles.
-3. Inside each bracket (a bounded number of rows) a window picks the exact
-   rank. A bracket that is still too large is narrowed again with a finer
-   sketch over its own rows.
-
-The result interpolates linearly at position (n-1)p, as ``percentile`` does.
+"""Exact quantiles from sorted value counts.
+
+Rows are first counted by (group, value), which combines before the shuffle, so
+a value that most rows share arrives as a few partial counts. The counts are
+sorted into ranges and running totals tell which value holds a rank. Only the
+ranges that hold a wanted rank are looked at row by row.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-# Groups up to this many values are computed with ``percentile`` in one pass:
-# its buffer then holds at most this many values.
-SMALL_GROUP = 1_000_000
-# Rows allowed inside one bracket before it is narrowed again.
-MAX_BRACKET_ROWS = 2_000_000
-MAX_ROUNDS = 4
-
-
-def _targets(counts: dict, probs: list[float]) -> dict:
-    """``{(group, rank): None}`` for every rank the probabilities need."""
-    want = {}
-    for g, n in counts.items():
-        for p in probs:
-            pos = (n - 1) * p
-            want[(g, math.floor(pos))] = None
-            want[(g, math.ceil(pos))] = None
-    return want
-
-
-def _select_ranks(values: DataFrame, group: str, want: dict, counts: dict, accuracy: int, rounds: int) -> dict:
-    """Exact value at each ``(group, rank)`` of ``want`` (ranks 0-based among ``values``)."""
-    spark = values.sparkSession
-    keys = sorted(want, key=lambda t: (str(t[0]), t[1]))
-    by_group: dict = {}
-    for g, r in keys:
-        by_group.setdefault(g, []).append(r)
-    # 1. brackets from one sketch per group, all groups in one aggregation
-    n_min = min(counts[g] for g in by_group)
-    slack = 2.0 / accuracy + 2.0 / max(1, n_min)
-    max_n = max(counts[g] for g in by_group)
-    grid = sorted({min(1.0, max(0.0, round(r / counts[g] + d, 12)))
-                   for g, ranks in by_group.items() for r in ranks for d in (-slack, slack + 1.0 / max_n)})
-    sketch = values.where(F.col(group).isin([g for g in by_group if g is not None])
-                          | (F.lit(None in by_group) & F.col(group).isNull()))
-    qrows = {r["_tg"]: r["_q"] for r in sketch.groupBy(F.col(group).alias("_tg")).agg(
-        F.percentile_approx("v", grid, accuracy).alias("_q")).collect()}
-    brackets = []
-    for g, ranks in by_group.items():
-        q = qrows[g]
-        for r in ranks:
-            lo_p = max(0.0, r / counts[g] - slack)
-            hi_p = min(1.0, r / counts[g] + slack + 1.0 / max_n)
-            lo = q[max(i for i, x in enumerate(grid) if x <= lo_p + 1e-12)]
-            hi = q[min(i for i, x in enumerate(grid) if x >= hi_p - 1e-12)]
-            brackets.append((g, r, float(lo), float(hi)))
-    gtype = dict(values.dtypes)[group]
-    tdf = spark.createDataFrame(brackets, f"_tg {gtype}, _tr bigint, _lo double, _hi double")
-    # 2. rows below and inside each bracket (targets are few: broadcast, joined on the group)
-    joined = values.join(F.broadcast(tdf), values[group].eqNullSafe(tdf["_tg"]), "inner")
-    stats = {(r["_tg"], r["_tr"]): (r["below"], r["inside"]) for r in joined.groupBy("_tg", "_tr").agg(
-        F.count_if(F.col("v") < F.col("_lo")).alias("below"),
-        F.count_if((F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))).alias("inside")).collect()}
-    out, narrow = {}, {}
-    small = []
-    for g, r, lo, hi in brackets:
-        below, inside = stats.get((g, r), (0, 0))
-        k = r - below
-        if not (0 <= k < inside):
-            raise RuntimeError("quantile bracket does not contain its rank")
-        if inside <= MAX_BRACKET_ROWS or rounds <= 0:
-            small.append((g, r, lo, hi, k))
-        else:
-            narrow[(g, r)] = (lo, hi, below)
-    # 3. exact pick inside the small brackets
-    if small:
-        sdf = spark.createDataFrame(small, f"_tg {gtype}, _tr bigint, _lo double, _hi double, _k bigint")
-        inside = (values.join(F.broadcast(sdf), values[group].eqNullSafe(sdf["_tg"]), "inner")
-                  .where((F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))))
-        w = Window.partitionBy("_tg", "_tr").orderBy("v")
-        picked = inside.withColumn("_i", F.row_number().over(w) - 1).where(F.col("_i") == F.col("_k"))
-        for row in picked.select("_tg", "_tr", "v").collect():
-            out[(row["_tg"], row["_tr"])] = row["v"]
-    # a bracket still too large: select inside it with a finer sketch
-    for (g, r), (lo, hi, below) in narrow.items():
-        sub = values.where(values[group].eqNullSafe(F.lit(g)) & (F.col("v") >= lo) & (F.col("v") <= hi))
-        n_sub = sub.count()
-        got = _select_ranks(sub, group, {(g, r - below): None}, {g: n_sub}, accuracy * 10, rounds - 1)
-        out[(g, r)] = got[(g, r - below)]
-    return out
+from cairn.session import cut_lineage
+
+
+def _rank_values(values: DataFrame, probs: list[float]) -> DataFrame:
+    """Per group ``g`` of ``(g, v)``: its row count ``total`` and the values ``v0, v1, ...`` at
+    the ranks below and above each position ``(total - 1) * p``."""
+    counts = values.groupBy("g", "v").agg(F.count("*").alias("n")).repartitionByRange("g", "v")
+    # Stored, since a range's number must stay the same in the passes below.
+    counts = cut_lineage(counts.withColumn("part", F.spark_partition_id()), "value_counts")
+
+    by_group = Window.partitionBy("g")
+    ranges = counts.groupBy("g", "part").agg(F.sum("n").alias("rows")).select(
+        F.col("g").alias("_g"), F.col("part").alias("_part"), "rows",
+        (F.sum("rows").over(by_group.orderBy("part")) - F.col("rows")).alias("before"),
+        F.sum("rows").over(by_group).alias("total"))
+    position = [(F.col("total") - 1) * F.lit(float(p)) for p in probs]
+    ranks = F.array(*[side(at) for at in position for side in (F.floor, F.ceil)])
+
+    def holds(rank: Column, start: Column, rows: Column) -> Column:
+        return (rank >= start) & (rank < start + rows)
+
+    wanted = ranges.withColumn("ranks", ranks).where(
+        F.exists("ranks", lambda r: holds(r, F.col("before"), F.col("rows"))))
+    inside = Window.partitionBy("g", "part").orderBy("v")
+    placed = counts.join(wanted, F.col("g").eqNullSafe(F.col("_g")) & (F.col("part") == F.col("_part"))).withColumn(
+        "start", F.col("before") + F.sum("n").over(inside) - F.col("n"))
+    return placed.groupBy("g").agg(F.first("total").alias("total"), *[
+        F.max(F.when(holds(F.col("ranks")[i], F.col("start"), F.col("n")), F.col("v"))).alias(f"v{i}")
+        for i in range(2 * len(probs))])
+
+
+def _between(low: float, high: float, position: float) -> float:
+    if low == high:
+        return low
+    return (math.ceil(position) - position) * low + (position - math.floor(position)) * high
 
 
 def exact_quantiles_long(df: DataFrame, group: str, value: str, probs: list[float]) -> dict:
     """``{group: [quantile per p]}`` over non-null, non-NaN values, interpolated at (n-1)p."""
     v = F.col(value).cast("double")
-    values = df.select(F.col(group), v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
-    counts = {r[group]: r["count"] for r in values.groupBy(group).count().collect()}
-    if counts and max(counts.values()) <= SMALL_GROUP:
-        rows = values.groupBy(group).agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q"))
-        return {r[group]: list(r["q"]) for r in rows.collect()}
-    want = _targets(counts, probs)
-    got = _select_ranks(values, group, want, counts, ACCURACY, MAX_ROUNDS) if want else {}
-    out = {}
-    for g, n in counts.items():
-        qs = []
-        for p in probs:
-            pos = (n - 1) * p
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = got[(g, lo)], got[(g, hi)]
-            qs.append(a + (b - a) * (pos - lo))
-        out[g] = qs
-    return out
+    values = df.select(F.col(group).alias("g"), v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
+    return {r["g"]: [_between(r[f"v{2 * i}"], r[f"v{2 * i + 1}"], (r["total"] - 1) * p) for i, p in enumerate(probs)]
+            for r in _rank_values(values, probs).collect()}
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:

@@ -3,11 +3,13 @@
 import math
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
-from cairn.operators import sampling
+from cairn.operators import quantiles, sampling
+from cairn.session import cut_lineage
 
 
 def _rows(spark):
@@ -65,20 +67,32 @@ def test_seeded_rank_matches_plain_rank(spark):
     assert j.where(F.col("r") != F.col("r2")).count() == 0
 
 
-def test_exact_quantiles_bracket_path(spark, monkeypatch):
-    import numpy as np
-    from pyspark.sql import functions as F
-    import cairn.operators.quantiles as Q
+def test_exact_quantiles_match_percentile(spark):
     rng = np.random.default_rng(4)
     vals = [(str(i % 3), float(x)) for i, x in enumerate(rng.normal(size=3000).round(3))]
-    vals += [("0", float("nan")), ("1", None)]  # missing values are ignored
+    vals += [("0", float("nan")), ("1", None), (None, 2.0), (None, 4.0)]  # missing values are ignored, a missing group is one
     df = spark.createDataFrame(vals, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
     direct = {r["g"]: list(r["q"]) for r in df.where(~F.isnan("v")).groupBy("g").agg(
         F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
-    monkeypatch.setattr(Q, "SMALL_GROUP", 10)
-    monkeypatch.setattr(Q, "MAX_BRACKET_ROWS", 20)
-    monkeypatch.setattr(Q, "ACCURACY", 50)
-    got = Q.exact_quantiles_long(df, "g", "v", probs)
+    got = quantiles.exact_quantiles_long(df, "g", "v", probs)
+    assert got.keys() == direct.keys()
     for g in direct:
         assert got[g] == pytest.approx(direct[g])
+
+
+def test_quantiles_sort_value_counts_not_rows(spark, monkeypatch):
+    stored = []
+
+    def keep(df, name):
+        stored.append(cut_lineage(df, name))
+        return stored[-1]
+
+    monkeypatch.setattr(quantiles, "cut_lineage", keep)
+    values = [float(i) if i % 20 == 0 else 0.0 for i in range(10_000)]  # 95% zeros
+    df = spark.createDataFrame([(v, None) for v in values], "v double, empty double")
+    probs = [0.25, 0.5, 0.97, 0.9999]
+    got = quantiles.exact_quantiles(df, ["v", "empty"], probs)
+    assert got["v"] == pytest.approx(list(np.quantile(values, probs)))
+    assert got["empty"] == [None] * 4
+    assert stored[0].count() == len(set(values))
