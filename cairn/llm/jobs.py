@@ -11,6 +11,7 @@ from cairn.llm import mixing, near_duplicates, packing, sharding, token_counts,
 from cairn.llm.license_scan import license_notices
 from cairn.llm.vector_duplicates import vector_groups
 from cairn.llm.vector_search import top_inner_products
+from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -56,9 +57,10 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(page_id, url, bad)``: a page whose title opens a labelled document has that document's outcome."""
-    known = docs.join(labels.where("quality IS NOT NULL OR toxic IS NOT NULL"), "doc_id").select(
-        F.substring("text", 1, TITLE_CHARS).alias("title"),
-        (F.coalesce(F.col("toxic") == 1, F.lit(False)) | F.coalesce(F.col("quality") == 0, F.lit(False))).cast("int").alias("bad"))
+    bad = F.coalesce(F.col("toxic") == 1, F.lit(False)) | F.coalesce(F.col("quality") == 0, F.lit(False))
+    outcomes = labels.where("quality IS NOT NULL OR toxic IS NOT NULL").select("doc_id", bad.cast("int").alias("bad"))
+    # Only the openings of the texts are shuffled.
+    known = docs.select("doc_id", F.substring("text", 1, TITLE_CHARS).alias("title")).join(outcomes, "doc_id")
     known = known.groupBy("title").agg(F.max("bad").alias("bad"))
     titled = pages.select("page_id", "url", F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1).alias("title"))
     return titled.join(known.where("title <> ''"), "title", "left").select("page_id", "url", "bad")
@@ -66,7 +68,8 @@ def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> Data
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every crawled page by rule or by the reputation of its host."""
-    pages = labelled_pages(*(read_table(spark, tables_dir, t) for t in ("pages", "documents", "labels")))
+    tables = (read_table(spark, tables_dir, t) for t in ("pages", "documents", "labels"))
+    pages = cut_lineage(labelled_pages(*tables), "labelled_pages")  # read by each level's statistics
     return url_reputation.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
 
 
