@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm import mixing, near_duplicates, packing, sharding, token_counts, toxicity, url_reputation
 from cairn.llm.license_scan import license_notices
-from cairn.llm.vector_duplicates import vector_groups
+from cairn.llm.vector_duplicates import is_finite_vector, vector_groups
 from cairn.llm.vector_search import top_inner_products
 from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
@@ -125,6 +125,7 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding, in steps of 1/256."""
-    vectors = read_table(spark, tables_dir, "embeddings").select(
+    # floor() makes whole numbers even of NaN and infinity, so vectors that hold one go before it.
+    vectors = read_table(spark, tables_dir, "embeddings").where(is_finite_vector(F.col("embedding"))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding"))
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
