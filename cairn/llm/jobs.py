@@ -18,8 +18,8 @@ TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENS = 2048
 SHARDS = 16
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
-# A page's title is the opening of the text that it shows.
-TITLE_CHARS = 60
+# A page's path ends in the doc_id of the document that it shows, as in /en/123, /en/123/ or /en/123.html.
+SHOWN_DOCUMENT = r"/([0-9]+)(?:\.[A-Za-z]+)?/?$"
 # How much a training mixture flattens the corpus's own shares of tokens; 1 leaves them as they are.
 FLATTENING = {"source": 0.8, "lang": 0.9, "topic": 0.95}
 
@@ -55,20 +55,20 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         "over_limit", F.col("n_tokens") > MAX_TOKENS)
 
 
-def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(page_id, url, bad)``: a page whose title opens a labelled document has that document's outcome."""
+def labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(page_id, url, bad)``: a page has the outcome of the document that it shows, null if that has no label."""
     bad = F.coalesce(F.col("toxic") == 1, F.lit(False)) | F.coalesce(F.col("quality") == 0, F.lit(False))
-    outcomes = labels.where("quality IS NOT NULL OR toxic IS NOT NULL").select("doc_id", bad.cast("int").alias("bad"))
-    # Only the openings of the texts are shuffled.
-    known = docs.select("doc_id", F.substring("text", 1, TITLE_CHARS).alias("title")).join(outcomes, "doc_id")
-    known = known.groupBy("title").agg(F.max("bad").alias("bad"))
-    titled = pages.select("page_id", "url", F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1).alias("title"))
-    return titled.join(known.where("title <> ''"), "title", "left").select("page_id", "url", "bad")
+    outcomes = labels.where("quality IS NOT NULL OR toxic IS NOT NULL").groupBy("doc_id").agg(F.max(bad.cast("int")).alias("bad"))
+    shown = F.regexp_extract(url_reputation.url_path(F.col("url")), SHOWN_DOCUMENT, 1).try_cast("long")
+    # Pages that name no document match nothing, and a part of their own spreads them over the tasks.
+    placed = pages.select("page_id", "url", shown.alias("doc_id")).withColumn(
+        "part", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("page_id", "url"), F.lit(1024))).otherwise(0))
+    return placed.join(outcomes.withColumn("part", F.lit(0).cast("long")), ["doc_id", "part"], "left").select("page_id", "url", "bad")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every crawled page by rule or by the reputation of its host."""
-    tables = (read_table(spark, tables_dir, t) for t in ("pages", "documents", "labels"))
+    tables = (read_table(spark, tables_dir, t) for t in ("pages", "labels"))
     pages = cut_lineage(labelled_pages(*tables), "labelled_pages")  # read by each level's statistics
     return url_reputation.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
 
