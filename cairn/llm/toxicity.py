@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.arrow_text import ALNUM_OR_SPACE, hash_strings, slices, small_batches, split_words, translate
+from cairn.llm.sieve import sift
 
 BUCKETS = 1 << 16
 DIMENSION = 12
@@ -171,14 +172,37 @@ def _calibrate(model: ToxicityModel, logits: np.ndarray, toxic: np.ndarray, weig
     model.slope, model.shift = max(float(beta[0]), 1e-3), float(beta[1])
 
 
-def _best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the widest run of cut points with the highest F1."""
-    cuts = np.linspace(0.02, 0.98, 97)
-    flagged = scores[None, :] >= cuts[:, None]
-    f1 = 2 * (flagged & (toxic == 1)).sum(axis=1) / np.maximum(flagged.sum(axis=1) + toxic.sum(), 1)
-    best = np.flatnonzero(f1 >= f1.max() - 1e-12)
+def _best_threshold(counts: np.ndarray) -> float:
+    """The middle of the widest run of cut points with the highest F1, from rows by class and hundredth of the score."""
+    flagged = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+    f1 = (2 * flagged[1] / np.maximum(flagged.sum(axis=0) + counts[1].sum(), 1e-12))[2:99]
+    best = np.flatnonzero(f1 >= f1.max() - 1e-12) + 2
     runs = np.split(best, np.flatnonzero(np.diff(best) > 1) + 1)
-    return float(cuts[max(runs, key=len)].mean())
+    return float(max(runs, key=len).mean() / 100)
+
+
+def _unlearned(counts: np.ndarray, least: int) -> np.ndarray:
+    """Rows by class and score from ``counts[learned, class, score]``, without the learned ones if enough others remain.
+
+    The others are scaled so that both classes keep their numbers."""
+    other = counts[0].sum(axis=1)
+    if other[1] < least or other[0] == 0:
+        return counts.sum(axis=0)
+    return counts[0] * (counts.sum(axis=(0, 2)) / other)[:, None]
+
+
+def _set_thresholds(model: ToxicityModel, texts: DataFrame, known: DataFrame, key: str, least_per_lang: int) -> None:
+    """Choose thresholds on all labelled texts, ``known`` being ``(key, toxic, learned)``.
+
+    Only keys, languages and scores are shuffled, and only counts are collected."""
+    hundredth = F.least(F.floor(toxicity_score(model) * 100), F.lit(99)).cast("int")
+    scored = sift(texts, known, key).where("maybe").select(key, "lang", hundredth.alias("score"))
+    counts: dict[str | None, np.ndarray] = {}
+    for r in scored.join(known, key).groupBy("lang", "learned", "toxic", "score").count().collect():
+        counts.setdefault(r["lang"], np.zeros((2, 2, 100)))[int(r["learned"]), r["toxic"], r["score"]] = r["count"]
+    model.default_threshold = _best_threshold(_unlearned(sum(counts.values()), least_per_lang))
+    model.thresholds = {name: _best_threshold(_unlearned(own, least_per_lang)) for name, own in counts.items()
+                        if name is not None and own[:, 1].sum() >= least_per_lang}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
@@ -186,17 +210,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Train on at most ``max_per_class`` labelled documents of each class, chosen by a hash of their key.
 
     Only the chosen documents' texts leave the scan. Three quarters of them
-    train the network. The rest calibrates its probabilities and sets a
-    threshold for each language that has at least ``least_per_lang`` toxic
-    examples there; other languages share one. Rows without text, key or label
-    are not learned from. If a class is missing, the model scores every text 0.
+    train the network, and the rest calibrates its probabilities. All labelled
+    documents are then scored to set a threshold for each language that has at
+    least ``least_per_lang`` toxic ones; other languages share one. Rows without
+    text, key or label are not learned from. If a class is missing, the model
+    scores every text 0.
     """
     known = docs.select(key).join(labels.select(key, F.col(toxic).cast("int").alias("toxic")).where("toxic IN (0, 1)"), key)
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     mixed = known.withColumn("h", F.xxhash64(F.lit(seed), key))
-    texts = docs.select(key, F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL")
-    drawn = [texts.join(F.broadcast(mixed.where(F.col("toxic") == y).orderBy("h", key).limit(max_per_class)), key)
-             .select("h", "toxic", "lang", "text").toArrow().sort_by([("h", "ascending"), ("text", "ascending")]) for y in (0, 1)]
+    readable = docs.select(key, F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL")
+    drawn = [readable.join(F.broadcast(mixed.where(F.col("toxic") == y).orderBy("h", key).limit(max_per_class)), key)
+             .select("h", "toxic", "text").toArrow().sort_by([("h", "ascending"), ("text", "ascending")]) for y in (0, 1)]
     sample = pa.concat_tables(drawn).combine_chunks()
     if min(d.num_rows for d in drawn) == 0:
         return ToxicityModel(np.zeros((BUCKETS, DIMENSION), np.float32),
@@ -204,7 +229,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                              {w: np.zeros(FILTERS, np.float32) for w in WIDTHS},
                              np.zeros(FILTERS * len(WIDTHS), np.float32), 0.0, shift=-30.0)
     labels = sample["toxic"].to_numpy().astype(np.int64)
-    texts, langs = sample["text"].combine_chunks(), np.array(sample["lang"].to_pylist(), dtype=object)
+    texts, last = sample["text"].combine_chunks(), [d["h"][-1].as_py() for d in drawn]
     held = (sample["h"].to_numpy() % 4) == 0
     if len(np.unique(labels[held])) < 2 or len(np.unique(labels[~held])) < 2:
         held = np.zeros(len(labels), bool)
@@ -214,14 +239,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     y = labels[check]
     weight = np.array([counts[c] / max((y == c).sum(), 1) for c in (0, 1)])[y]
     _calibrate(model, np.log(p / (1 - p)), y, weight * len(y) / weight.sum())
-    scores = raw_scores(model, texts.filter(pa.array(check)))
-    model.default_threshold = _best_threshold(scores, y)
-    for name in {x for x in langs[check] if x is not None}:
-        own = langs[check] == name
-        if y[own].sum() >= least_per_lang:
-            model.thresholds[name] = _best_threshold(scores[own], y[own])
     del drawn, sample, texts
     pa.default_memory_pool().release_unused()  # else the process keeps the sample's memory for the whole job
+    learned = F.col("h") <= F.when(F.col("toxic") == 1, F.lit(last[1])).otherwise(F.lit(last[0]))
+    if held.any():
+        learned &= F.col("h") % 4 != 0
+    _set_thresholds(model, readable, mixed.select(key, "toxic", learned.alias("learned")), key, least_per_lang)
     return model
 
 

@@ -108,3 +108,14 @@ def test_toxicity_of_odd_texts_and_missing_labels(spark, scored):
     docs = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
     none = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
     assert docs.select(toxicity.toxicity_score(none)).first()[0] < 1e-9
+
+
+def test_toxicity_thresholds_fit_the_real_share_of_toxic_texts(spark):
+    # Texts made up for the test: "vile" is nearly always toxic; "rude" is in many toxic texts, but in more clean ones.
+    kinds = ["vile"] * 120 + ["rude"] * 80 + ["vile"] * 18 + ["rude"] * 540 + ["calm"] * 1242
+    rows = [(i, f"{kind} river {'stone market window'.split()[i % 3]}", "xx" if i % 5 == 0 else "yy", int(i < 200)) for i, kind in enumerate(kinds)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(df.drop("toxic"), df.select("doc_id", "toxic"), max_per_class=200)
+    assert set(model.thresholds) == {"xx", "yy"}
+    flagged = df.where(toxicity.toxicity_score(model) >= toxicity.toxicity_threshold(model)).select(F.split("text", " ")[0]).distinct()
+    assert [r[0] for r in flagged.collect()] == ["vile"]
