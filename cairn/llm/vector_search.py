@@ -87,14 +87,16 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     Both tables hold vectors of whole numbers below 2**20 in size, so all
     scores are exact; ties go to the smaller id. Vectors of different lengths
     are not compared. Null and empty vectors and those with a null or
-    non-finite component, and rows without id, take no part. Queries meet the
+    non-finite component, and rows without id, take no part. Repeated rows
+    count once. Queries meet the
     shards in blocks, and only each block's k best of a shard are shuffled.
     """
-    def able(table: DataFrame) -> DataFrame:
+    def able(table: DataFrame, name: str) -> DataFrame:
         rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-        return rows.where(F.col("id").isNotNull() & is_finite_vector(F.col("vector"))).withColumn("dim", F.size("vector"))
+        rows = rows.where(F.col("id").isNotNull() & is_finite_vector(F.col("vector"))).distinct()
+        return cut_lineage(rows, name).withColumn("dim", F.size("vector"))
 
-    points, asked = able(vectors), able(queries)
+    points, asked = able(vectors, "vectors"), able(queries, "queries")
     shards, blocks = max(1, -(-points.count() // SHARD_ROWS)), max(1, -(-asked.count() // BLOCK_ROWS))
     keys = ["dim", "shard", "block"]
     held = points.withColumns({"shard": F.pmod(F.xxhash64("id"), F.lit(shards)), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})

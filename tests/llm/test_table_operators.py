@@ -95,3 +95,12 @@ def test_top_products_equal_brute_force(spark, vectors):
         best = sorted((-int(x[query] @ x[i]), i) for i in able if i != query)[:5]
         assert list(zip(-rows["score"], rows["vec_id"])) == best
     assert got["query_id"].nunique() == len([i for i in able if i % 25 == 0])
+
+
+def test_repeated_rows_take_one_place(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 41)]
+    df = spark.createDataFrame(rows + [rows[39]] + [rows[37]] * 5, "vec_id long, embedding array<double>")
+    got = vector_search.top_inner_products(df, df.where("vec_id IN (1, 38)")).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got} == {
+        (q, rank, i, q * i + 1) for q in (1, 38) for rank, i in enumerate([x for x in range(40, 30, -1) if x != q][:5], 1)}
+    assert len(got) == 10
