@@ -59,7 +59,7 @@ class NoticeFinder:
 
     def __init__(self, phrases: dict[str, str], notices: dict[str, tuple[str, int]]):
         self.phrases, self.notices = phrases, notices
-        self.fuzzy = {n: regex.compile(f"(?b)(?:{regex.escape(n, special_only=True)}){{e<={k}}}") for n, (_, k) in notices.items()}
+        self.fuzzy = {n: regex.compile(f"(?e)(?:{regex.escape(n, special_only=True)}){{e<={k}}}") for n, (_, k) in notices.items()}
         seeds: dict[str, list[tuple[str, int]]] = {}
         for phrase in phrases:
             seeds.setdefault(f" {phrase} ", []).append((phrase, -1))

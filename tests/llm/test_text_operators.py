@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm import near_duplicates, token_counts, toxicity
 from cairn.llm.components import connected_components, find, unite
-from cairn.llm.license_scan import license_notices
+from cairn.llm.license_scan import NOTICES, PHRASES, NoticeFinder, license_notices
 
 ODD = [None, "", "   ", "one", "a b c", "a b c", "\x1c x y", "é ́a İstanbul ΟΣ 日本 🎉", "It's <|endoftext|> DON'T", "w" * 50_000]
 
@@ -88,6 +88,12 @@ def test_license_phrases_and_wrong_letters(spark):
     assert out[0].score == 1 and 0.9 < out[1].score < 1 and out[5].score == 0
 
 
+def test_neighbouring_notices_are_all_found():
+    # Notices made up for the test, the first with a deliberate error.
+    spans = NoticeFinder(PHRASES, NOTICES)(" gnu general public licence gnu general public license ")[1]
+    assert spans == [("gpl", 0, "gnu general public licence", 1), ("gpl", 4, "gnu general public license", 0)]
+
+
 @pytest.fixture(scope="module")
 def scored(spark, data_root):
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
