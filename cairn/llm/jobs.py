@@ -7,14 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import mixing, near_duplicates, packing, sharding, token_counts, toxicity, url_reputation
+from cairn.llm import byte_bpe, mixing, near_duplicates, packing, sharding, token_counts, toxicity, url_reputation, whitening
+from cairn.llm.alignment import align_tokens
 from cairn.llm.license_scan import license_notices
+from cairn.llm.token_links import groups_text, link_strength
 from cairn.llm.vector_duplicates import is_finite_vector, vector_groups
 from cairn.llm.vector_search import top_inner_products
 from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MAX_TOKENS = 2048
 SHARDS = 16
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -24,8 +28,8 @@ SHOWN_DOCUMENT = r"/([0-9]+)(?:\.[A-Za-z]+)?/?$"
 FLATTENING = {"source": 0.8, "lang": 0.9, "topic": 0.95}
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _held_out() -> Column:
@@ -129,3 +133,31 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings").where(is_finite_vector(F.col("embedding"))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding"))
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the bytes that they decode to."""
+    ranks = tokenizer_path(MULTILINGUAL_RANKS)
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.token_ids(ranks).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.token_bytes(ranks, "ids"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions of largest variance, each scaled to variance one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", whitening.quantised(F.col("embedding")).alias("x")).where("x IS NOT NULL")
+    model, distinct = whitening.fit_whitening(vectors)
+    if model is None:
+        return vectors.selectExpr("vec_id", "0 AS component", "0L AS n", "0L AS deviation", "0D AS whitened", "0D AS explained", "0D AS identity_error").limit(0)
+    explained = F.array(*(F.lit(float(e)) for e in model.explained))
+    spread = vectors.select("vec_id", whitening.squared_deviation(model).alias("deviation"), F.posexplode(whitening.whitened(model)).alias("i", "whitened"))
+    return spread.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                         F.get(explained, F.col("i")).alias("explained"), F.lit(whitening.identity_error(model, distinct)).alias("identity_error"))
+
+
+def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document: groups over the same bytes, and how usual their linked tokens are."""
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), *map(tokenizer_path, ALIGNED))
+    measured = aligned.select("*", *(F.size(c).cast("long").alias(n) for n, c in {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}.items()),
+                              F.when(F.size("a_ids") > 0, F.sha2(groups_text(), 256)).otherwise("").alias("groups_sha256"))
+    return link_strength(measured).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
