@@ -187,7 +187,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
         aligner = Aligner(a_json, b_model)
         for batch in batches:
             at = 0
-            for texts in slices(batch["text"], 4 << 20):
+            for texts in slices(batch["text"], 2 << 20):
                 own = batch.slice(at, len(texts))
                 at += len(texts)
                 whole = "start" not in batch.schema.names

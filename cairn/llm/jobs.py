@@ -157,7 +157,8 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers cut every document: groups over the same bytes, and how usual their linked tokens are."""
-    aligned = align_tokens(read_table(spark, tables_dir, "documents"), *map(tokenizer_path, ALIGNED))
+    # Written before it is measured, so that a task holds the tokenizers or the links, never both.
+    aligned = cut_lineage(align_tokens(read_table(spark, tables_dir, "documents"), *map(tokenizer_path, ALIGNED)), "aligned")
     measured = aligned.select("*", *(F.size(c).cast("long").alias(n) for n, c in {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}.items()),
                               F.when(F.size("a_ids") > 0, F.sha2(groups_text(), 256)).otherwise("").alias("groups_sha256"))
     return link_strength(measured).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cairn.session import cut_lineage
 
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
