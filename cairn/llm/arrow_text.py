@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
+ROW_GROUP_BYTES = 32 << 20
 
 # Byte tables for UTF-8 text. Only ASCII bytes change, so other characters stay whole.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -23,8 +24,14 @@ ALNUM_OR_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in LOWER_A
 
 
 def small_batches() -> None:
-    """Let the session hand texts to Python in small batches; ten thousand long rows at once would crowd a worker."""
-    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    """Let the session hand texts to Python in small batches and write them in small row groups.
+
+    Ten thousand long rows at once would crowd a worker, and every task that
+    writes texts holds a whole row group in the executor's heap.
+    """
+    conf = SparkSession.active().conf
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    conf.set("parquet.block.size", str(ROW_GROUP_BYTES))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

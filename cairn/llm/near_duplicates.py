@@ -25,6 +25,8 @@ from cairn.session import cut_lineage
 
 WORDS = 5
 SLOTS_PER_BAND = 6
+# Short texts need many passes over all their slots, so fewer of them are signed at a time.
+SIGNED_BYTES = 1 << 18
 # Highest share of linked pairs that may agree in no band.
 MISSED = 1e-5
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -101,7 +103,7 @@ def _signed(bands: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SIGNED_BYTES):
                 sets = shingle_sets(texts)
                 prints = [[int(mix(s + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for salt in (1, 2)]
                 yield pa.RecordBatch.from_arrays(

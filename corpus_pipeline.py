@@ -22,17 +22,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, and one of rows that repeat id and text."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    sifted = sift(docs, copies, "doc_id")
-    alone = sifted.where("NOT maybe").select(docs.columns)
-    return alone.union(sifted.where("maybe").select(docs.columns).join(copies, "doc_id", "left_anti").select(docs.columns))
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # The row travels as one value, so that no column of it meets those of the steps.
+    sifted = sift(docs.select("doc_id", "text", F.struct("*").alias("row")), copies.union(repeated), "doc_id")
+    doubtful = sifted.where("maybe").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return sifted.where("NOT maybe").select("row.*").union(doubtful.select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics get their target shares of tokens."""
-    return jobs.mixed_documents(docs).where("sampled").select(docs.columns)
+    whole = docs.select("doc_id", "source", "lang", "text", F.struct("*").alias("row"))
+    return jobs.mixed_documents(whole).where("sampled").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
