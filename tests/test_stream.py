@@ -1,56 +1,89 @@
-"""The streaming scorer equals batch scoring and survives a restart."""
+"""The streaming scorer equals batch scoring wherever batches end, and survives restarts."""
 
+import datetime as dt
+import json
 import os
-import tempfile
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cairn.functions.trees import load_model, sigmoid
-from cairn.plans import water
+from cairn.functions.trees import load_model
+from cairn.plans import water_stream
+from cairn.sources.requests import WATER_FIELDS
 from cairn.sources.tables import read_table
-from cairn.streaming.water_scoring import start_scoring_stream
+from cairn.streaming import water_scoring
 
+START = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
-def _batch_expected(spark, sf):
-    v = water.validated_requests(read_table(spark, sf, "water_requests"))
-    model = load_model(read_table(spark, sf, "forest_nodes"), "potability_gbt")
-    first = v.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
-    acc = v.join(first, ["request_id", "received_at"]).where("accepted").dropDuplicates(["request_id"])
-    scored = model.with_margin(acc, ["request_id", "station_id", "received_at"])
-    m = F.col("margin")
-    return scored.select("request_id", "station_id", "received_at", sigmoid(m).alias("probability"),
-                         (m > 0).cast("int").alias("potability")), model
 
+@pytest.fixture(scope="module")
+def model(spark, sf001):
+    return load_model(read_table(spark, sf001, "forest_nodes"), water_stream.MODEL)
 
-import pytest
+
+def run(spark, source, model, out):
+    water_scoring.start_scoring_stream(spark, source, model, out, max_files=1, file_glob="*.parquet").awaitTermination()
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_stream_equals_batch_wherever_batches_end(spark, data_root, model, tmp_path, table):
+    if not os.path.isdir(os.path.join(data_root, table)):
+        pytest.skip("no such tables")
+    requests = read_table(spark, os.path.join(data_root, table), "water_requests").select(*water_scoring.REQUEST_SCHEMA.fieldNames())
+    want = water_scoring.outcome(water_scoring.first_arrivals(water_scoring.scored_requests(requests, model))).persist()
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    third = F.ntile(3).over(Window.orderBy("received_at"))
+    parts = requests.withColumn("part", third).persist()
+    for part in (1, 2, 3):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(source)
+        if part != 2:
+            run(spark, source, model, out)
+    run(spark, source, model, out)  # nothing new, so nothing is repeated
+    columns = ["request_id", "station_id", "received_at", "potability", "alert"]
+    assert rows(water_scoring.read_stream_table(spark, out, "output").select(columns)) == rows(want.select(columns))
+    assert rows(water_scoring.station_hours(spark, out).select("station_id", "hour", "n_requests", "n_alerts")) == rows(
+        water_scoring.by_hour(want).drop("newest"))
+    rejected = water_scoring.scored_requests(requests, model).where("NOT accepted").select("request_id", "received_at").distinct()
+    assert rows(water_scoring.read_stream_table(spark, out, "quarantine").select("request_id", "received_at")) == rows(rejected)
+
+
+def request(number, hours_late=0, body=None, sent=0):
+    """A made-up request: nine ordinary readings unless another body is given."""
+    sent_at = START + dt.timedelta(hours=sent, minutes=number)
+    readings = json.dumps({f: 5.0 for f in WATER_FIELDS})
+    return number, 1, sent_at, sent_at + dt.timedelta(hours=hours_late), readings if body is None else body
+
+
+def test_first_rejected_then_accepted_and_late_requests(spark, model, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    batches = [
+        [request(1, body="{"), request(2), request(3, body=""), request(3, hours_late=1)],
+        [request(1, hours_late=2), request(2, hours_late=2), request(2, hours_late=3), request(4, sent=100)],
+        [request(5, hours_late=101)],
+    ]
+    seen = []
+    for batch in batches:
+        spark.createDataFrame(batch, water_scoring.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        run(spark, source, model, out)
+        hours = {r["hour"]: r for r in water_scoring.station_hours(spark, out).withColumn("hour", F.unix_seconds("hour")).collect()}
+        seen.append({(h - int(START.timestamp())) // 3600: (r["n_requests"], r["complete"], r["n_corrections"]) for h, r in hours.items()})
+    assert seen == [{0: (2, False, 0)}, {0: (3, True, 0), 100: (1, False, 0)}, {0: (4, True, 1), 100: (1, False, 0)}]
+    output = water_scoring.read_stream_table(spark, out, "output")
+    late = F.round((F.unix_seconds("received_at") - F.lit(int(START.timestamp())) - F.col("request_id") * 60) / 3600).cast("int")
+    assert rows(output.select("request_id", late)) == [(1, 2), (2, 0), (3, 1), (4, 100), (5, 101)]
+    assert rows(water_scoring.read_stream_table(spark, out, "quarantine").select("request_id", "errors")) == [(1, ["body"]), (3, ["body"])]
 
 
-@pytest.mark.parametrize("horizon", [None, 400])
-def test_stream_equals_batch_and_restart(spark, sf001, horizon):
-    expected, model = _batch_expected(spark, sf001)
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    reqs = read_table(spark, sf001, "water_requests").orderBy("received_at")
-    # deliver the requests as three files, in arrival order
-    parts = reqs.randomSplit([1.0, 1.0, 1.0], seed=1)
-    out = tempfile.mkdtemp(prefix="stream-out-")
-    paths = {k: os.path.join(out, k) for k in ("output", "quarantine", "alerts", "checkpoint")}
-
-    def run():
-        q = start_scoring_stream(spark, src, model, paths["output"], paths["quarantine"], paths["alerts"],
-                                 paths["checkpoint"], available_now=True, max_files=1, redelivery_days=horizon)
-        q.awaitTermination()
-
-    parts[0].write.mode("append").parquet(src)
-    run()
-    parts[1].write.mode("append").parquet(src)
-    parts[2].write.mode("append").parquet(src)
-    run()  # a restart from the checkpoint picks up only the new files
-    run()  # nothing new: nothing is repeated
-    got = spark.read.parquet(paths["output"]).drop("received_date")
-    assert got.count() == got.select("request_id").distinct().count() == expected.count()
-    diff = got.select("request_id", "station_id", "potability").subtract(
-        expected.select("request_id", "station_id", "potability"))
-    assert diff.count() == 0
-    alerts = spark.read.parquet(paths["alerts"]).drop("received_date")
-    assert alerts.count() == got.where("potability = 0").count()
-    assert spark.read.parquet(paths["quarantine"]).where(F.size("errors") == 0).count() == 0
+def test_a_repeated_batch_replaces_its_output(spark, model, tmp_path):
+    source, out = str(tmp_path / "in"), tmp_path / "out"
+    spark.createDataFrame([request(1), request(2)], water_scoring.REQUEST_SCHEMA).coalesce(1).write.parquet(source)
+    run(spark, source, model, str(out))
+    (out / "checkpoint" / "commits" / "0").unlink()  # as if the stream had stopped before it noted the batch as done
+    (out / "checkpoint" / "commits" / ".0.crc").unlink(missing_ok=True)
+    run(spark, source, model, str(out))
+    assert rows(water_scoring.read_stream_table(spark, str(out), "output").select("request_id")) == [(1,), (2,)]
