@@ -3,29 +3,38 @@ JSON arrays of records, and the union of whichever source files exist."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Quotes are doubled, fields may span lines, and only an unquoted empty field is null. White space and digits stay.
+CSV_FORMAT = {
+    "header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """A headed CSV; empty fields are missing. A declared schema is used when
-    given; otherwise types are inferred, which costs one extra pass."""
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    given, and a value that does not fit it is an error; otherwise types are
+    inferred, which costs one extra pass."""
+    # The reader puts this in place of a missing field and then turns it to null; no text of a file equals it.
+    missing = uuid.uuid4().hex
+    reader = spark.read.options(**CSV_FORMAT, multiLine="true", nullValue=missing, emptyValue="", mode="FAILFAST")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headed CSV parts (no index column)."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
-
+def write_csv(df: DataFrame, path: str, max_rows: int = 1_000_000) -> None:
+    """Overwrite ``path`` with headed CSV parts (no index column), read back unchanged by ``read_csv``.
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Files each holding one JSON array of records (or one record), read with
-    a declared schema; fields outside it are ignored."""
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+    A part is read by one task, as its texts may hold line breaks, so parts have at most ``max_rows`` rows.
+    """
+    df.write.mode("overwrite").options(**CSV_FORMAT, nullValue="", emptyValue='""', maxRecordsPerFile=max_rows).csv(path)
 
 
 def union_available_files(spark: SparkSession, paths: list[str], schema: T.StructType | str | None = None

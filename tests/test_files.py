@@ -1,5 +1,6 @@
 """CSV round trips and the union of available source files."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -35,3 +36,17 @@ def test_union_aligns_by_name_and_skips_missing(spark):
     assert rows == [(1, 30, 0.5, 1), (2, 40, 0.7, 0)]
     with pytest.raises(FileNotFoundError):
         union_available_files(spark, [os.path.join(base, "data_3")])
+
+
+def test_csv_gives_every_value_back(spark, tmp_path):
+    # Texts made up for the test: whatever a careless format would lose.
+    texts = [None, "", " ", " outer ", "a,b", '"', '""', '"quoted"', "back\\slash", "\\", '\\"', "\\N", "line\nbreak", "\r\n", "a\rb", "\n", "\t",
+             "#x", "null", "NaN", "é 漢字 🎉", "'", "trailing\\\\", ',"', "text"]
+    numbers = [None, 0.1, float("nan"), 1e-300, 123456789.12345678, -0.0, float("inf"), float("-inf")]
+    rows = [(t, i, numbers[i % len(numbers)], dt.datetime(2025, 1, 1, 0, 0, 0, i), dt.date(2025, 1, 1), t) for i, t in enumerate(texts)]
+    rows += [rows[3], (None,) * 6]
+    schema = "a string, i int, x double, at timestamp, day date, b string"
+    df = spark.createDataFrame(rows, schema)
+    write_csv(df, str(tmp_path / "csv"), max_rows=4)
+    back = read_csv(spark, str(tmp_path / "csv"), schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
