@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -49,96 +52,69 @@ def chunk_pages(pages: DataFrame, size: int = 1000, overlap: int = 200) -> DataF
         "file_id", "source", "page", F.col("chunk_no").cast("int"), "text")
 
 
-def embed(df: DataFrame, text: str = "text", out: str = "vector") -> DataFrame:
-    return df.withColumn(out, hashed_embedding(F.col(text)))
+# Turns a text column into a vector column.
+Encoder = Callable[[Column], Column]
 
 
-# ---- exact search ------------------------------------------------------------------
+def embed(df: DataFrame, text: str = "text", out: str = "vector", encoder: Encoder = hashed_embedding) -> DataFrame:
+    return df.withColumn(out, encoder(F.col(text)))
 
-# Query rows shipped to every task at once; with 256-dimensional vectors this
-# is about 100 MB of doubles. More queries are processed in several blocks.
-QUERY_BLOCK_ROWS = 50_000
 
+# ---- exact search ------------------------------------------------------------------
 
-def _matrix(rows, dim_hint: int = 0):
-    if not rows:
-        return np.zeros(0, dtype=np.int64), np.zeros((0, dim_hint))
-    ids = np.array([r[0] for r in rows], dtype=np.int64)
-    mat = np.array([np.asarray(r[1], dtype=np.float64) for r in rows])
-    return ids, mat
+# Vectors in a block: a pair of blocks meets in one task, which needs about 100 MB for 256 dimensions.
+QUERY_BLOCK_ROWS = 8192
+CHUNK_BLOCK_ROWS = 16_384
+TILE_ROWS = 512
 
 
-def _query_blocks(queries: DataFrame, qkey: str, vec: str) -> list:
-    """The queries as (ids, matrix) blocks of at most ``QUERY_BLOCK_ROWS`` rows:
-    one collect when they fit, else hash buckets of the query key."""
-    rows = queries.select(qkey, vec).limit(QUERY_BLOCK_ROWS + 1).collect()
-    if len(rows) <= QUERY_BLOCK_ROWS:
-        return [_matrix(rows)]
-    n = queries.count()
-    blocks = -(-n // QUERY_BLOCK_ROWS)
-    bucket = F.pmod(F.xxhash64(F.col(qkey)), F.lit(blocks))
-    out = []
-    for b in range(blocks):
-        part = queries.where(bucket == b).select(qkey, vec).limit(2 * QUERY_BLOCK_ROWS + 1).collect()
-        if len(part) > 2 * QUERY_BLOCK_ROWS:
-            raise ValueError("query key too skewed to split into blocks")
-        out.append(_matrix(part))
-    return out
+def _vectors(column: pa.ChunkedArray) -> np.ndarray:
+    flat = column.combine_chunks()
+    return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
 
 
-def _candidate_schema(qkey: str) -> str:
-    return f"{qkey} bigint, file_id bigint, page int, chunk_no int, distance double"
+def _block_top(keys: np.ndarray, chunks: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and exact distances of each query's ``k`` nearest chunks, ties by key."""
+    k, squares = min(k, len(chunks)), (chunks * chunks).sum(1)
+    for at in range(0, len(queries), TILE_ROWS):
+        tile = queries[at:at + TILE_ROWS]
+        d2 = squares + (tile * tile).sum(1)[:, None] - 2.0 * tile @ chunks.T
+        cut = np.partition(d2, k - 1, axis=1)[:, k - 1]
+        # Whatever lies within rounding of the k-th expanded distance is measured again.
+        near = d2 <= (cut + 1e-9 * (1.0 + np.abs(cut)))[:, None]
+        for query, row in zip(tile, near):
+            found = np.flatnonzero(row)
+            exact = np.sqrt(((chunks[found] - query) ** 2).sum(1))
+            order = np.lexsort((*keys[found].T[::-1], exact))[:k]
+            yield found[order], exact[order]
 
 
 def nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: str = "question_id",
                    vec: str = "vector") -> DataFrame:
     """The k chunks nearest each query by Euclidean distance, ties by chunk key.
 
-    Query vectors go to every task in blocks of at most ``QUERY_BLOCK_ROWS``
-    rows (one block unless the queries are very many); each Arrow batch of chunks keeps only its own
-    k best per query, so the shuffle carries ``k x queries`` rows per batch,
-    and a final window picks the global k.
+    Both tables are dealt into blocks of bounded size, and every pair of blocks
+    meets in one task, which returns only each query's k best of the block. The
+    best of these by query are the result. No vector passes through the driver.
     """
-    parts = [_nearest_block(chunks, block, k, qkey, vec) for block in _query_blocks(queries, qkey, vec)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _nearest_block(chunks: DataFrame, block, k: int, qkey: str, vec: str) -> DataFrame:
-    qids, Q = block
-    sc = chunks.sparkSession.sparkContext
-    bq = sc.broadcast((qids, Q))
-
-    def local_top(batches):
-        ids, qm = bq.value
-        for b in batches:
-            if len(b) == 0 or len(ids) == 0:
-                continue
-            C = np.stack([np.asarray(v, dtype=np.float64) for v in b[vec]])
-            d2 = (C * C).sum(1)[:, None] + (qm * qm).sum(1)[None, :] - 2.0 * C @ qm.T
-            kk = min(k, len(b))
-            keys = b[CHUNK_KEY].to_numpy()
-            out = []
-            for j in range(len(ids)):
-                col = d2[:, j]
-                # candidates: everything within rounding of the k-th expanded distance
-                cut = np.partition(col, kk - 1)[kk - 1]
-                cand = np.nonzero(col <= cut + 1e-9 * (1.0 + abs(cut)))[0]
-                exact = np.sqrt(((C[cand] - qm[j]) ** 2).sum(1))
-                order = np.lexsort((keys[cand, 2], keys[cand, 1], keys[cand, 0], exact))[:kk]
-                sel = cand[order]
-                out.append(pd.DataFrame({qkey: ids[j], "file_id": keys[sel, 0].astype(np.int64),
-                                         "page": keys[sel, 1].astype(np.int32),
-                                         "chunk_no": keys[sel, 2].astype(np.int32),
-                                         "distance": exact[order]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    cand = chunks.select(*CHUNK_KEY, vec).mapInPandas(local_top, _candidate_schema(qkey))
+    n_query, n_chunk = (max(1, -(-df.count() // size)) for df, size in ((queries, QUERY_BLOCK_ROWS), (chunks, CHUNK_BLOCK_ROWS)))
+    left = chunks.select(*CHUNK_KEY, F.col(vec).alias("vector"), F.pmod(F.xxhash64(*CHUNK_KEY), F.lit(n_chunk)).alias("c_block"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_query - 1).cast("long"))).alias("q_block"))
+    right = queries.select(F.col(qkey).alias("query"), F.col(vec).alias("vector"), F.pmod(F.xxhash64(qkey), F.lit(n_query)).alias("q"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_chunk - 1).cast("long"))).alias("c"))
+
+    def top(chunk: pa.Table, query: pa.Table) -> pa.Table:
+        keys = np.stack([chunk[c].to_numpy() for c in CHUNK_KEY], axis=1) if len(chunk) else np.empty((0, 3), np.int64)
+        found = list(_block_top(keys, _vectors(chunk["vector"]), _vectors(query["vector"]), k)) if len(chunk) and len(query) else []
+        at = np.concatenate([f[0] for f in found]) if found else np.empty(0, np.int64)
+        owner = np.repeat(query["query"].to_numpy(), min(k, len(chunk))) if found else np.empty(0, np.int64)
+        return pa.table([pa.array(owner, pa.int64()), *(pa.array(keys[at, i]).cast(t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32()))),
+                         pa.array(np.concatenate([f[1] for f in found]) if found else np.empty(0))], [qkey, *CHUNK_KEY, "distance"])
+
+    best = left.groupBy("c_block", "q_block").cogroup(right.groupBy("c", "q")).applyInArrow(
+        top, f"{qkey} bigint, file_id bigint, page int, chunk_no int, distance double")
     w = Window.partitionBy(qkey).orderBy("distance", *CHUNK_KEY)
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(qkey, F.col("rank").cast("int"), *CHUNK_KEY, "distance"))
 
 

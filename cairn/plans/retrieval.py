@@ -6,11 +6,13 @@ import re
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.functions.text import TOKEN_PATTERN, hashed_embedding
 from cairn.operators import retrieval as rt
-from cairn.session import job_dir
+from cairn.session import cut_lineage, job_dir
 from cairn.sources.tables import read_table
 
 CHUNK_SIZE, CHUNK_OVERLAP, TOP_K, FETCH_K, MMR_LAMBDA = 1000, 200, 3, 20, 0.5
@@ -135,6 +137,8 @@ def render_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- answering ----------------------------------------------------------------
 
+# Takes rows with at least ``question`` and ``context`` and returns one answer for each.
+Generator = Callable[[pd.DataFrame], pd.Series]
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 _WORD = re.compile(r"[^\W_]+", re.UNICODE)
 
@@ -153,12 +157,12 @@ def extractive_generator(batch: pd.DataFrame) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def generate_answers(df: DataFrame, generator: Callable[[pd.DataFrame], pd.Series] = extractive_generator,
-                     retries: int = 2) -> DataFrame:
-    """Run ``generator`` over the prompts, one question at a time.
+def generate_answers(df: DataFrame, generator: Generator = extractive_generator, retries: int = 2) -> DataFrame:
+    """``df`` with the ``answer`` of ``generator``, the ``attempts`` it took and the last ``error``.
 
-    A failing question is retried ``retries`` times, then gets a null answer and
-    the error text; the others keep their answers."""
+    The generator gets whole batches of rows. If one fails, its questions are
+    asked alone; one that fails again is tried ``retries`` more times and then
+    gets a null answer, while all others keep theirs."""
     def ask(question: pd.DataFrame) -> tuple[str | None, int, str | None]:
         error = None
         for attempt in range(1, retries + 2):
@@ -168,19 +172,83 @@ def generate_answers(df: DataFrame, generator: Callable[[pd.DataFrame], pd.Serie
                 error = f"{type(e).__name__}: {e}"
         return None, retries + 1, error
 
+    def ask_all(batch: pd.DataFrame) -> list[tuple[str | None, int, str | None]]:
+        try:
+            answers = list(generator(batch))
+        except Exception:  # any one question may be the cause
+            answers = []
+        if len(answers) == len(batch):
+            return [(a, 1, None) for a in answers]
+        return [ask(batch.iloc[i:i + 1].reset_index(drop=True)) for i in range(len(batch))]
+
     def run(batches):
         for b in batches:
-            replies = [ask(b.iloc[i:i + 1].reset_index(drop=True)) for i in range(len(b))]
-            yield b[["question_id", "prompt"]].reset_index(drop=True).join(
-                pd.DataFrame(replies, columns=["answer", "attempts", "error"]))
+            b = b.reset_index(drop=True)
+            yield b.join(pd.DataFrame(ask_all(b), columns=["answer", "attempts", "error"]))
 
-    return df.mapInPandas(run, "question_id bigint, prompt string, answer string, attempts int, error string")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    return df.mapInPandas(run, f"{schema}, answer string, attempts int, error string")
 
 
-def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def answer_questions(spark: SparkSession, tables_dir: str, generator: Generator = extractive_generator,
+                     encoder: rt.Encoder = hashed_embedding, template: str = ANSWER_TEMPLATE) -> DataFrame:
     """Retrieve, format, render and generate an answer for every question."""
-    p = prompts(spark, tables_dir)
-    return generate_answers(p.select("question_id", "question", "context", "prompt"))
+    chunks = rt.embed(chunk_table(spark, tables_dir), encoder=encoder)
+    hits = rt.nearest_chunks(chunks, rt.embed(questions(spark, tables_dir), text="question", encoder=encoder), TOP_K)
+    p = prompts(spark, tables_dir, template, _contexts(spark, tables_dir, chunks, hits))
+    return generate_answers(p.select("question_id", "question", "context", "prompt"), generator).drop("question", "context")
+
+
+# ---- answers with their source --------------------------------------------------
+
+_HEADING = re.compile(r"\[.*, p\. [0-9]+\]")
+_TOKEN = regex.compile(TOKEN_PATTERN)
+
+
+def cited_excerpt(source: Column, page: Column, text: Column) -> Column:
+    """A chunk under a heading line that names its file and page."""
+    return F.concat(F.lit("["), source, F.lit(", p. "), (page + 1).cast("string"), F.lit("]\n"), text)
+
+
+def best_line(batch: pd.DataFrame) -> pd.Series:
+    """Stand-in language model: the context line, headings excepted, that shares most distinct words with the question.
+
+    Ties go to the earliest line; without a shared word there is no answer.
+    """
+    def answer(question: str | None, context: str) -> str | None:
+        asked = set(_TOKEN.findall((question or "").lower()))
+        lines = [line for line in context.split("\n") if not _HEADING.fullmatch(line)]
+        shared = [len(asked.intersection(_TOKEN.findall(line.lower()))) for line in lines]
+        return lines[shared.index(max(shared))] if any(shared) else None
+
+    return pd.Series([answer(q, c) for q, c in zip(batch["question"], batch["context"])], dtype=object)
+
+
+def cited_answers(spark: SparkSession, tables_dir: str, encoder: rt.Encoder = hashed_embedding,
+                  formatter: Callable[[Column, Column, Column], Column] = cited_excerpt, generator: Generator = best_line) -> DataFrame:
+    """Answer every question from its three nearest chunks and cite the file and page that the answer stands on.
+
+    ``formatter`` turns source, page and text of a chunk into its part of the
+    context. The source is the first retrieved chunk with the answer as a
+    line, or else as part of its text; an answer that stands in none has no source.
+    """
+    asked = questions(spark, tables_dir)
+    chunks = rt.embed(chunk_table(spark, tables_dir), encoder=encoder).persist()
+    hits = rt.nearest_chunks(chunks, rt.embed(asked, text="question", encoder=encoder), TOP_K)
+    excerpt = formatter(F.col("source"), F.col("page"), F.col("text")).alias("excerpt")
+    found = hits.join(chunks.select(*rt.CHUNK_KEY, "source", "text"), rt.CHUNK_KEY).groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "file_id", "page", "text", excerpt))).alias("hits"))
+    # Written once: the answers are joined back to the chunks that they came from.
+    found = cut_lineage(asked.select("question_id", "question").join(found, "question_id", "left").withColumn(
+        "context", F.coalesce(F.array_join("hits.excerpt", "\n\n"), F.lit(""))), "retrieved")
+    chunks.unpersist()
+    answers = generate_answers(found.select("question_id", "question", "context"), generator).select("question_id", "answer")
+    cited = found.join(answers, "question_id")
+    as_line = F.filter("hits", lambda h: F.array_contains(F.split(h["text"], "\n"), F.col("answer")))
+    inside = F.filter("hits", lambda h: F.contains(h["text"], F.col("answer")))
+    source = F.coalesce(F.get(as_line, F.lit(0)), F.get(inside, F.lit(0)))
+    return cited.withColumn("s", F.when(F.col("answer").isNotNull(), source)).select(
+        "question_id", "context", "answer", F.col("s.file_id").alias("file_id"), F.col("s.page").alias("page"))
 
 
 def compare_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,14 +264,14 @@ def compare_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
                     contains.alias("contains"))
 
 
-def retrieval_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retrieval_sweep(spark: SparkSession, tables_dir: str, settings: list[tuple[int, int, str]] = SWEEP_SETTINGS) -> DataFrame:
     """Index, search and answer under each setting of chunk size, k and search
     type; mean token overlap and containment of the expected answers per setting."""
     qv = question_vectors(spark, tables_dir).persist()
     q = questions(spark, tables_dir)
     results = []
     by_size = {}
-    for size, k, kind in SWEEP_SETTINGS:
+    for size, k, kind in settings:
         if size not in by_size:
             by_size[size] = chunk_vectors(spark, tables_dir, size)
         chunks = by_size[size]

@@ -81,10 +81,11 @@ def test_render_template_keeps_braces_in_values(spark):
 def test_query_blocks_give_the_same_answer(spark, monkeypatch):
     _, _, chunks, queries = _data(spark, seed=3)
     whole = sorted(tuple(r) for r in rt.nearest_chunks(chunks, queries, 4).collect())
-    monkeypatch.setattr(rt, "QUERY_BLOCK_ROWS", 3)  # forces blocks of a few queries
-    assert len(rt._query_blocks(queries, "question_id", "vector")) > 1
+    monkeypatch.setattr(rt, "QUERY_BLOCK_ROWS", 3)  # forces blocks of a few queries and chunks
+    monkeypatch.setattr(rt, "CHUNK_BLOCK_ROWS", 70)
     blocked = sorted(tuple(r) for r in rt.nearest_chunks(chunks, queries, 4).collect())
-    assert blocked == whole
+    assert blocked == whole and len(whole) == 48
+    assert rt.nearest_chunks(chunks.limit(0), queries, 4).collect() == rt.nearest_chunks(chunks, queries.limit(0), 4).collect() == []
 
 
 def test_a_failing_question_leaves_the_other_answers(spark):
@@ -99,3 +100,38 @@ def test_a_failing_question_leaves_the_other_answers(spark):
     asked = spark.createDataFrame([(1, "good"), (2, "bad"), (3, "fine")], "question_id bigint, prompt string").coalesce(1)
     out = {r["question_id"]: (r["answer"], r["attempts"], r["error"]) for r in retrieval.generate_answers(asked, generator).collect()}
     assert out == {1: ("GOOD", 1, None), 2: (None, 3, "ValueError: refused"), 3: ("FINE", 1, None)}
+
+
+def test_answers_cite_the_page_they_stand_on(spark, sf001):
+    from cairn.plans import retrieval
+    got = retrieval.cited_answers(spark, sf001).toPandas()
+    pages = {(r["file_id"], r["page"]): r["text"] for r in retrieval.page_scan(spark, sf001).collect()}
+    hits = rt.nearest_chunks(retrieval.chunk_vectors(spark, sf001), retrieval.question_vectors(spark, sf001), 3).toPandas()
+    near = {q: set(zip(g["file_id"], g["page"])) for q, g in hits.groupby("question_id")}
+    assert len(got) == retrieval.questions(spark, sf001).count() and got["answer"].notna().mean() > 0.5
+    for r in got.itertuples():
+        if r.answer is None:
+            assert r.file_id != r.file_id and r.page != r.page
+        else:
+            assert r.answer in pages[r.file_id, r.page] and (r.file_id, r.page) in near[r.question_id]
+            assert f", p. {int(r.page) + 1}]\n" in r.context
+
+
+def test_own_encoder_formatter_and_generator(spark, tmp_path):
+    from cairn.plans import retrieval
+    # Made up for the test: two pages on two subjects, and a question that the generator refuses.
+    spark.createDataFrame([(1, "a.pdf", "cats sleep\fdogs bark"), (2, "b.pdf", "x")], "file_id long, file_name string, content string").write.parquet(
+        str(tmp_path / "pdf_files.parquet"))
+    spark.createDataFrame([(7, "about dogs"), (8, "about cats"), (9, "refused")], "question_id long, question string").coalesce(1).write.parquet(
+        str(tmp_path / "rag_questions.parquet"))
+
+    def generator(batch):
+        if (batch["question"] == "refused").any():
+            raise ValueError("no")
+        return batch["context"].str.split("|").str[0]
+
+    out = retrieval.cited_answers(
+        spark, str(tmp_path), encoder=lambda text: F.array(F.contains(text, F.lit("cats")).cast("double"), F.contains(text, F.lit("dogs")).cast("double")),
+        formatter=lambda source, page, text: F.concat(text, F.lit("|"), source), generator=generator)
+    assert {r["question_id"]: (r["answer"], r["file_id"], r["page"]) for r in out.collect()} == {
+        7: ("dogs bark", 1, 1), 8: ("cats sleep", 1, 0), 9: (None, None, None)}
