@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cairn.functions.trees import load_model, tree_margin_sql
 from cairn.operators import features, metrics, sampling
+from cairn.operators.calibration import cross_calibrated, reliability
 from cairn.operators.scoring import score_trees
+from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
 
 KEY, LABEL, MODEL = "respondent_id", "diabetes", "diabetes_gbt"
@@ -77,6 +80,15 @@ def sample_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.sample_n(survey(spark, tables_dir).select(KEY, LABEL), 1000, 42, [KEY])
 
 
+def calibrated_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed diabetes rate against the calibrated probability, on rows that the calibration was not fitted on."""
+    scored = fixed_model_score(spark, tables_dir).select(
+        LABEL, F.round("probability", 9).alias("p"), F.pmod(F.col(KEY), F.lit(3)).alias("fold"))
+    # Written once, as every fold is both fitted on and scored.
+    folded = cut_lineage(scored, "folded_scores")
+    return reliability(cross_calibrated(folded, "p", LABEL, "fold", 3), "p", "calibrated", LABEL)
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------
 
 # The seventeen survey feature columns, in stored order.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cairn.functions.trees import load_model, sigmoid, tree_margin_sql
 from cairn.operators import features, metrics, sampling
 from cairn.operators.scoring import threshold_decision
+from cairn.operators.turning import turning_points
 from cairn.session import job_dir
 from cairn.sources import manifest as mf
 from cairn.sources.tables import read_table
@@ -26,6 +27,9 @@ EARLY_CUTOFF = dt.date(2024, 11, 1)
 RERUN_DATE = dt.date(2024, 12, 5)
 MERGE_DATE = dt.date(2025, 4, 5)
 DECISION_THRESHOLD = 0.4
+# Attributes that an applicant can improve, and how far.
+IMPROVABLE = {"education_level": 4, "experience_years": None, "previous_companies": None,
+              "interview_score": 100, "skill_score": 100, "personality_score": 100}
 
 
 def applicants(spark, tables_dir) -> DataFrame:
@@ -142,6 +146,12 @@ def hiring_threshold_decision(spark: SparkSession, tables_dir: str) -> DataFrame
     return _decisions(spark, tables_dir).drop("source")
 
 
+def hiring_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every applicant the stored model turns down, the smallest improvement of each attribute that would turn the decision."""
+    once = applicants(spark, tables_dir).dropDuplicates([KEY])
+    return turning_points(once, hiring_model(spark, tables_dir), KEY, IMPROVABLE, DECISION_THRESHOLD)
+
+
 def mean_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean hired probability of the stored model per source and overall."""
     return metrics.mean_probability_by(_decisions(spark, tables_dir), "source", "probability")

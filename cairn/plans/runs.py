@@ -27,6 +27,11 @@ def champion_by_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runlog.champion_by_run_date(_runs(spark, tables_dir))
 
 
+def candidate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each monthly candidate's accuracy changed since the previous run date."""
+    return runlog.candidate_drift(_runs(spark, tables_dir))
+
+
 def run_params_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run log flattened to one row per run and parameter or metric."""
     return runlog.run_params_long(_runs(spark, tables_dir))
@@ -91,3 +96,14 @@ SELECT run_id,
        strftime(run_date, '%Y-%m') AS run_month,
        CASE WHEN run_date IS NOT NULL THEN run_name || '.joblib' ELSE 'best_model.pkl' END AS model_file
 FROM {_DISTINCT_RUNS}"""
+
+CANDIDATE_DRIFT_SQL = f"""
+WITH l AS (SELECT experiment_name, run_date, model_name,
+                  CASE WHEN status = 'FINISHED' AND isfinite(metrics['accuracy']) THEN metrics['accuracy'] END AS accuracy
+           FROM {_DISTINCT_RUNS} WHERE run_date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY experiment_name, run_date, model_name ORDER BY start_time DESC, run_id DESC) = 1),
+p AS (SELECT l.*, (SELECT max(o.run_date) FROM l o WHERE o.experiment_name = l.experiment_name AND o.run_date < l.run_date)
+                  AS previous_run_date FROM l)
+SELECT p.experiment_name, p.run_date, p.model_name, p.accuracy, p.previous_run_date, o.accuracy AS previous_accuracy,
+       p.accuracy - o.accuracy AS change
+FROM p LEFT JOIN l o ON o.experiment_name = p.experiment_name AND o.run_date = p.previous_run_date AND o.model_name = p.model_name"""
