@@ -54,6 +54,19 @@ def _spaced(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     return [f" {packed[a:b].decode('utf-8', 'replace').strip(' ')} " for a, b in zip(kept, kept[1:])], np.diff(words[ends])
 
 
+class _WordNumbers:
+    """Numbers of the words in a spaced text; its spaces are listed once, when first asked for."""
+
+    def __init__(self, text: str):
+        self.text, self.spaces = text, None
+
+    def before(self, place: int) -> int:
+        """Spaces before a place in the text."""
+        if self.spaces is None:
+            self.spaces = np.flatnonzero(np.frombuffer(self.text.encode("utf-32-le"), np.uint32) == 32)
+        return int(np.searchsorted(self.spaces, place))
+
+
 class NoticeFinder:
     """Finds phrases and notices in spaced text."""
 
@@ -74,12 +87,12 @@ class NoticeFinder:
 
     def __call__(self, text: str) -> tuple[list[tuple[int, str]], list[tuple[str, int, str, int]]]:
         """Exact places ``(word, label)`` and fuzzy spans ``(label, word, text, edits)``."""
-        places, windows = [], {}
+        places, windows, word = [], {}, _WordNumbers(text)
         for end, (length, found) in self.seeds.iter(text):
             start = end + 1 - length
             for what, cut in found:
                 if cut < 0:
-                    places.append((text.count(" ", 0, start), self.phrases[what]))
+                    places.append((word.before(start), self.phrases[what]))
                 else:
                     edits = self.notices[what][1]
                     low, high = max(start - cut - edits, 0), start - cut + len(what) + edits
@@ -92,7 +105,7 @@ class NoticeFinder:
         for notice, near in windows.items():
             for low, high in near:
                 for m in self.fuzzy[notice].finditer(text, low, min(high, len(text))):
-                    spans.add((self.notices[notice][0], text.count(" ", 0, m.start() + 1) - 1, m.group().strip(), sum(m.fuzzy_counts)))
+                    spans.add((self.notices[notice][0], word.before(m.start() + 1) - 1, m.group().strip(), sum(m.fuzzy_counts)))
         return places, sorted(spans, key=lambda s: (s[1], s[0]))
 
 

@@ -94,6 +94,12 @@ def test_neighbouring_notices_are_all_found():
     assert spans == [("gpl", 0, "gnu general public licence", 1), ("gpl", 4, "gnu general public license", 0)]
 
 
+def test_word_numbers_in_a_text_full_of_notices():
+    # A text made up for the test: a phrase again and again, after words of several bytes each.
+    places, spans = NoticeFinder(PHRASES, NOTICES)(" é 漢字 " + "cc by nc " * 50_000)
+    assert [w for w, _ in places] == list(range(2, 150_002, 3)) and {label for _, label in places} == {"cc-by-nc"}
+
+
 @pytest.fixture(scope="module")
 def scored(spark, data_root):
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
