@@ -30,7 +30,7 @@ class Ball:
         away = own - self.centre
         self.radius = float(np.sqrt(np.einsum("ij,ij->i", away, away).max()))
         self.rows, self.halves = rows, []
-        if len(rows) > LEAF_ROWS and self.radius > 0:
+        if len(rows) > LEAF_ROWS:
             far = own[np.einsum("ij,ij->i", away, away).argmax()]
             other = own[((own - far) ** 2).sum(axis=1).argmax()]
             order = np.argsort(own @ (other - far), kind="stable")
@@ -103,15 +103,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     asked = asked.withColumns({"block": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"), "floor": F.lit(float("-inf"))})
     home = F.pmod(F.col("block"), F.lit(shards)).cast("long")
 
-    def search(some: DataFrame) -> DataFrame:
+    def search(held: DataFrame, some: DataFrame) -> DataFrame:
         return held.groupBy(*keys).cogroup(some.groupBy(*keys)).applyInArrow(_searched(k), "query_id long, id long, score long")
 
-    first = cut_lineage(search(asked.withColumn("shard", home)), "first")
+    first = cut_lineage(search(held.where(F.col("shard") == home), asked.withColumn("shard", home)), "first")
     floors = first.groupBy("query_id").agg(F.min("score").cast("double").alias("kth"), F.count("*").alias("n")).where(F.col("n") >= k)
     rest = asked.drop("floor").join(floors, F.col("id") == F.col("query_id"), "left").select(
         "dim", "block", "id", "vector", F.coalesce("kth", F.lit(float("-inf"))).alias("floor"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")).where(F.col("shard") != home)
-    found = first.union(search(rest)) if shards > 1 else first
+    found = first.union(search(held.where(F.col("shard") != home), rest)) if shards > 1 else first
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias(id_col), "score")

@@ -104,3 +104,13 @@ def test_repeated_rows_take_one_place(spark):
     assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got} == {
         (q, rank, i, q * i + 1) for q in (1, 38) for rank, i in enumerate([x for x in range(40, 30, -1) if x != q][:5], 1)}
     assert len(got) == 10
+
+
+def test_equal_vectors_are_split_into_small_balls():
+    ball = vector_search.Ball(np.ones((5000, 4)), np.arange(5000))
+    sizes, open_ = [], [ball]
+    while open_:
+        some = open_.pop()
+        open_ += some.halves
+        sizes += [] if some.halves else [len(some.rows)]
+    assert sum(sizes) == 5000 and max(sizes) <= vector_search.LEAF_ROWS
