@@ -54,11 +54,11 @@ def _within(index: SmallWorld, exact: np.ndarray, queries: np.ndarray, threshold
     """Positions ``(query, vector)`` of pairs with at least the threshold's cosine, verified in doubles."""
     loose, rows = threshold - 1e-4, np.arange(len(queries))
     small = queries.astype(np.float32)
-    audit = rows[::AUDITED]
-    truth = (small[audit] @ index.vectors.T >= loose).sum(axis=1)
     for width in WIDTHS:
         if width >= len(exact) or not len(rows):
             break
+        audit = rows[::AUDITED]  # drawn from the queries that this beam is for
+        truth = (small[audit] @ index.vectors.T >= loose).sum(axis=1)
         found = np.zeros(len(queries), np.int64)
         full, pairs = [], []
         for a in range(0, len(rows), BATCH):
@@ -71,8 +71,9 @@ def _within(index: SmallWorld, exact: np.ndarray, queries: np.ndarray, threshold
             q, j = np.nonzero(near & ~wide[:, None])
             pairs.append((some[q], ids[q, j]))
         saturated = np.concatenate(full)
-        checked = np.isin(audit, rows) & ~np.isin(audit, saturated)
-        if found[audit[checked]].sum() >= RECALL * truth[checked].sum():
+        checked = ~np.isin(audit, saturated)
+        # Without any true link among the audited queries there is nothing to judge the beam by.
+        if truth[checked].any() and found[audit[checked]].sum() >= RECALL * truth[checked].sum():
             yield from pairs
             rows = saturated
     for a in range(0, len(rows), BATCH):
