@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cairn.llm.arrow_text import slices, small_batches
+from cairn.llm.arrow_text import hand_back_memory, slices, small_batches
 from cairn.session import cut_lineage
 
 # No token of either tokenizer reaches across a single space between two other characters.
@@ -195,6 +195,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
                 found = list(aligner.fragments(texts.to_pylist(), ranges))
                 kept = own.select([n for n in own.schema.names if n not in ("text", "start", "stop")])
                 yield pa.RecordBatch.from_arrays([*kept.columns, *_lists([_closed(f) for f in found] if whole else found)], [*kept.schema.names, *NAMES])
+        del aligner
+        hand_back_memory()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,7 @@ memory follows the longest single text and not the size of a batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,14 @@ def small_batches() -> None:
     conf.set("parquet.block.size", str(ROW_GROUP_BYTES))
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system at the end of a task; its worker lives on and would keep the task's peak."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The array in order, in runs of at least one row and about ``max_bytes``; nulls become empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow_text import small_batches
+from cairn.llm.arrow_text import hand_back_memory, small_batches
 
 # Pre-tokens: contractions, words, numbers and symbols with the space before them, then other white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -164,6 +164,8 @@ def token_ids(ranks_path: str, text: str | Column = "text", pattern: str = SPLIT
         encoder = Encoder(ranks, halves, pattern)
         for texts in parts:
             yield pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        del encoder
+        hand_back_memory()
 
     small_batches()
     return encode(F.col(text) if isinstance(text, str) else text)

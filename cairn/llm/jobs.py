@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cairn.llm import byte_bpe, mixing, near_duplicates, packing, sharding, token_counts, toxicity, url_reputation, whitening
 from cairn.llm.alignment import align_tokens
 from cairn.llm.license_scan import license_notices
-from cairn.llm.token_links import groups_text, link_strength
+from cairn.llm.token_links import link_strength
 from cairn.llm.vector_duplicates import is_finite_vector, vector_groups
 from cairn.llm.vector_search import top_inner_products
 from cairn.session import cut_lineage
@@ -159,6 +159,5 @@ def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers cut every document: groups over the same bytes, and how usual their linked tokens are."""
     # Written before it is measured, so that a task holds the tokenizers or the links, never both.
     aligned = cut_lineage(align_tokens(read_table(spark, tables_dir, "documents"), *map(tokenizer_path, ALIGNED)), "aligned")
-    measured = aligned.select("*", *(F.size(c).cast("long").alias(n) for n, c in {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}.items()),
-                              F.when(F.size("a_ids") > 0, F.sha2(groups_text(), 256)).otherwise("").alias("groups_sha256"))
+    measured = aligned.select("*", *(F.size(c).cast("long").alias(n) for n, c in {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}.items()))
     return link_strength(measured).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

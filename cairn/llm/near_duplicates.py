@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow_text import LOWER_ASCII, hash_strings, mix, slices, small_batches, split_words, translate
+from cairn.llm.arrow_text import LOWER_ASCII, hand_back_memory, hash_strings, mix, slices, small_batches, split_words, translate
 from cairn.llm.components import connected_components
 from cairn.llm.sieve import sift
 from cairn.session import cut_lineage
@@ -111,6 +111,7 @@ def _signed(bands: int):
                      *(pa.array(p, pa.int64()) for p in prints), _lists(_band_keys(sets, bands))],
                     ["id", "n_shingles", "f1", "f2", "bands"])
                 at += len(sets)
+        hand_back_memory()
     return sign
 
 
@@ -121,6 +122,7 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays([batch["id"].slice(at, len(sets)), _lists(sets)], ["id", "shingles"])
             at += len(sets)
+    hand_back_memory()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

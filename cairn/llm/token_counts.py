@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cairn.llm.arrow_text import slices, small_batches, split_words
+from cairn.llm.arrow_text import hand_back_memory, slices, small_batches, split_words
 
 # Words and merged pieces that a task remembers before it starts afresh; this bounds memory, not the counts.
 REMEMBERED = 200_000
@@ -121,6 +121,8 @@ def token_count(tokenizer_path: str, text: str = "text") -> Column:
                 total = np.concatenate([[0], np.cumsum(counter(vocabulary.to_pylist())[codes])]) if len(codes) else np.zeros(1, np.int64)
                 out.append(np.diff(total[ends]))
             yield pa.array(np.concatenate(out), pa.int64())
+        del counter
+        hand_back_memory()
 
     small_batches()
     return count(F.col(text))

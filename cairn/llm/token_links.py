@@ -8,6 +8,7 @@ the shuffles, so the common pairs of a corpus do not travel once for each docume
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -16,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.arrow_text import hand_back_memory
 from cairn.session import cut_lineage
 
 BLOCK_TOKENS = 1_000_000
+LISTS = "a_ids", "b_ids", "a_sizes", "b_sizes"
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +55,7 @@ def _groups_text(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: p
 
 def groups_text() -> Column:
     """The groups of aligned tokens as text, like ``a1,a2|b1;a3|b2,b3``."""
-    return F.arrow_udf(_groups_text, "string")("a_ids", "b_ids", "a_sizes", "b_sizes")
+    return F.arrow_udf(_groups_text, "string")(*LISTS)
 
 
 def _tallied(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +93,9 @@ def _blocks(carried: list[str]):
         pairs, code = np.unique(pair, return_inverse=True)
         keys, times = _tallied(row * max(len(pairs), 1) + code, times)
         row, code = keys // max(len(pairs), 1), keys % max(len(pairs), 1)
-        rows = pa.StructArray.from_arrays([whole[c] for c in carried], carried)
+        texts = _groups_text(*(whole[c] for c in LISTS))
+        prints = pa.array([hashlib.sha256(t.as_buffer()).hexdigest() if len(t.as_buffer()) else "" for t in texts], pa.string())
+        rows = pa.StructArray.from_arrays([*(whole[c] for c in carried), prints], [*carried, "groups_sha256"])
         per_row = np.bincount(row, minlength=len(whole))
         return pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
@@ -107,19 +112,22 @@ def _blocks(carried: list[str]):
                 held, tokens = [], 0
         if sum(map(len, held)):
             yield block(held)
+        del held
+        hand_back_memory()
     return blocks
 
 
 def link_strength(aligned: DataFrame) -> DataFrame:
-    """Columns of ``aligned`` other than the token lists, with ``n_links``, ``n_best`` and ``count_sum``.
+    """Columns of ``aligned`` other than the token lists, with ``groups_sha256``, ``n_links``, ``n_best`` and ``count_sum``.
 
+    ``groups_sha256`` is the digest of ``groups_text``, or empty without tokens.
     ``n_links`` counts all linked occurrences of a row. ``n_best`` counts those
     whose pair has the highest count that its ``a`` id has with any partner, and
     ``count_sum`` adds up the counts. Each row counts as a document of its own.
     """
-    carried = [f for f in aligned.schema if f.name not in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
-    names, kinds = [f.name for f in carried], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in carried)
-    struct = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in carried)
+    carried = [f for f in aligned.schema if f.name not in LISTS]
+    names, types = [f.name for f in carried], {**{f.name: f.dataType.simpleString() for f in carried}, "groups_sha256": "string"}
+    kinds, struct = (", ".join(f"`{name}`{mark} {kind}" for name, kind in types.items()) for mark in ("", ":"))
     blocks = cut_lineage(aligned.mapInArrow(_blocks(names), f"block long, rows array<struct<{struct}>>, sizes array<long>, code array<int>, "
                                             "times array<long>, pairs array<long>, docs array<long>"), "link_blocks")
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("pos", "p")).select("block", "pos", "p.*")
@@ -139,7 +147,7 @@ def link_strength(aligned: DataFrame) -> DataFrame:
             total = np.concatenate([[0], np.cumsum(value)])
             ends = np.searchsorted(row, np.arange(len(own["rows"]) + 1))
             sums.append(pa.array(np.diff(total[ends]), pa.int64()))
-        return pa.table([*own["rows"].flatten(), *sums], [*names, "n_links", "n_best", "count_sum"])
+        return pa.table([*own["rows"].flatten(), *sums], [*types, "n_links", "n_best", "count_sum"])
 
     return blocks.drop("pairs", "docs").groupBy("block").cogroup(known.groupBy("home")).applyInArrow(
         strength, f"{kinds}, n_links long, n_best long, count_sum long")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow_text import ALNUM_OR_SPACE, hash_strings, slices, small_batches, split_words, translate
+from cairn.llm.arrow_text import ALNUM_OR_SPACE, hand_back_memory, hash_strings, slices, small_batches, split_words, translate
 from cairn.llm.sieve import sift
 
 BUCKETS = 1 << 16
@@ -255,6 +255,7 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
     def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
             yield pa.array(raw_scores(model, texts), pa.float64())
+        hand_back_memory()
 
     small_batches()
     return score(F.col(text))
