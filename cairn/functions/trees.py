@@ -90,10 +90,6 @@ class TreeModel:
         return sorted({n.threshold for t in self.trees.values() for n in t.values()
                        if n.feature == feature and n.threshold is not None})
 
-    def trees_using(self, feature: str) -> list[int]:
-        return sorted(t for t, nodes in self.trees.items()
-                      if any(n.feature == feature for n in nodes.values()))
-
     # ---- compilation to Column expressions ---------------------------------
     #
     # Scoring is two projections: ``inputs`` computes each used feature once as
