@@ -10,25 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def episode_returns(steps: DataFrame, step_cap: int, with_truncated: bool = False) -> DataFrame:
-    """Undiscounted return per episode up to and including its first done or
-    truncated step, counting only steps ``< step_cap``.
+def counted_steps(steps: DataFrame, step_cap: int, columns: list[str]) -> DataFrame:
+    """Each step ``< step_cap`` once, up to and including its episode's first done or truncated step.
+
+    Adds ``ends`` and the episode's ``end_step`` and ``end_truncated``, null
+    for an episode that never ends.
 
     Plan: (1) one shuffle on ``(episode_id, step)`` removes repeated deliveries
     (hot episodes spread over their steps); (2) a partial aggregate finds each
     episode's ending step; (3) the ending step is joined back (one row per
-    episode, AQE picks broadcast or skew-split sort-merge) and (4) a partial
-    aggregate sums the kept steps.
+    episode, AQE picks broadcast or skew-split sort-merge).
     """
-    s = (
-        steps.filter(F.col("step") < F.lit(step_cap))
-        .groupBy("episode_id", "step")
-        .agg(
-            F.any_value("policy").alias("policy"),
-            F.any_value("reward").alias("reward"),
-            F.max(F.col("done") | F.col("truncated")).alias("ends"),
-            F.max(F.col("truncated")).alias("truncated"),
-        )
+    s = steps.filter(F.col("step") < F.lit(step_cap)).groupBy("episode_id", "step").agg(
+        *[F.any_value(c).alias(c) for c in columns],
+        F.max(F.col("done") | F.col("truncated")).alias("ends"),
+        F.max(F.col("truncated")).alias("truncated"),
     )
     ends = (
         s.filter("ends")
@@ -37,8 +33,14 @@ def episode_returns(steps: DataFrame, step_cap: int, with_truncated: bool = Fals
                       F.col("step")).alias("e"))
         .select("episode_id", "e.end_step", "e.end_truncated")
     )
-    kept = s.join(ends, "episode_id", "left").filter(
+    return s.join(ends, "episode_id", "left").filter(
         F.col("end_step").isNull() | (F.col("step") <= F.col("end_step")))
+
+
+def episode_returns(steps: DataFrame, step_cap: int, with_truncated: bool = False) -> DataFrame:
+    """Undiscounted return per episode up to and including its first done or
+    truncated step, counting only steps ``< step_cap``."""
+    kept = counted_steps(steps, step_cap, ["policy", "reward"])
     out = kept.groupBy("episode_id").agg(
         F.any_value("policy").alias("policy"),
         F.count(F.lit(1)).cast("int").alias("n_steps"),

@@ -11,6 +11,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from cairn.functions.text import chunk_udf, hashed_embedding, tokens
 from cairn.sources.tables import spread
@@ -68,7 +69,7 @@ CHUNK_BLOCK_ROWS = 16_384
 TILE_ROWS = 512
 
 
-def _vectors(column: pa.ChunkedArray) -> np.ndarray:
+def vectors(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks()
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
 
@@ -89,6 +90,21 @@ def _block_top(keys: np.ndarray, chunks: np.ndarray, queries: np.ndarray, k: int
             yield found[order], exact[order]
 
 
+def paired_blocks(chunks: DataFrame, chunk_key: list[str], queries: DataFrame, qkey: str) -> PandasCogroupedOps:
+    """Every block of chunks beside every block of queries, to be worked on in one task each.
+
+    Rows equal in ``chunk_key`` share a block. The block numbers are the last two columns of both sides.
+    """
+    n_query, n_chunk = (max(1, -(-df.count() // size)) for df, size in ((queries, QUERY_BLOCK_ROWS), (chunks, CHUNK_BLOCK_ROWS)))
+
+    def numbers(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    left = chunks.withColumn("c_block", F.pmod(F.xxhash64(*chunk_key), F.lit(n_chunk))).withColumn("q_block", numbers(n_query))
+    right = queries.withColumn("q_block", F.pmod(F.xxhash64(qkey), F.lit(n_query))).withColumn("c_block", numbers(n_chunk))
+    return left.groupBy("c_block", "q_block").cogroup(right.groupBy("c_block", "q_block"))
+
+
 def nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: str = "question_id",
                    vec: str = "vector") -> DataFrame:
     """The k chunks nearest each query by Euclidean distance, ties by chunk key.
@@ -97,21 +113,16 @@ def nearest_chunks(chunks: DataFrame, queries: DataFrame, k: int, qkey: str = "q
     meets in one task, which returns only each query's k best of the block. The
     best of these by query are the result. No vector passes through the driver.
     """
-    n_query, n_chunk = (max(1, -(-df.count() // size)) for df, size in ((queries, QUERY_BLOCK_ROWS), (chunks, CHUNK_BLOCK_ROWS)))
-    left = chunks.select(*CHUNK_KEY, F.col(vec).alias("vector"), F.pmod(F.xxhash64(*CHUNK_KEY), F.lit(n_chunk)).alias("c_block"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_query - 1).cast("long"))).alias("q_block"))
-    right = queries.select(F.col(qkey).alias("query"), F.col(vec).alias("vector"), F.pmod(F.xxhash64(qkey), F.lit(n_query)).alias("q"),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_chunk - 1).cast("long"))).alias("c"))
-
     def top(chunk: pa.Table, query: pa.Table) -> pa.Table:
         keys = np.stack([chunk[c].to_numpy() for c in CHUNK_KEY], axis=1) if len(chunk) else np.empty((0, 3), np.int64)
-        found = list(_block_top(keys, _vectors(chunk["vector"]), _vectors(query["vector"]), k)) if len(chunk) and len(query) else []
+        found = list(_block_top(keys, vectors(chunk["vector"]), vectors(query["vector"]), k)) if len(chunk) and len(query) else []
         at = np.concatenate([f[0] for f in found]) if found else np.empty(0, np.int64)
         owner = np.repeat(query["query"].to_numpy(), min(k, len(chunk))) if found else np.empty(0, np.int64)
         return pa.table([pa.array(owner, pa.int64()), *(pa.array(keys[at, i]).cast(t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32()))),
                          pa.array(np.concatenate([f[1] for f in found]) if found else np.empty(0))], [qkey, *CHUNK_KEY, "distance"])
 
-    best = left.groupBy("c_block", "q_block").cogroup(right.groupBy("c", "q")).applyInArrow(
+    best = paired_blocks(chunks.select(*CHUNK_KEY, F.col(vec).alias("vector")), CHUNK_KEY,
+                         queries.select(F.col(qkey).alias("query"), F.col(vec).alias("vector")), "query").applyInArrow(
         top, f"{qkey} bigint, file_id bigint, page int, chunk_no int, distance double")
     w = Window.partitionBy(qkey).orderBy("distance", *CHUNK_KEY)
     return (best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

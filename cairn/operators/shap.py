@@ -98,6 +98,21 @@ def _leaf_phi(bits: np.ndarray, r: np.ndarray, value: float, w: np.ndarray) -> n
     return phi
 
 
+def _patterns(X: dict[str, np.ndarray], p: LeafPath) -> tuple[np.ndarray, np.ndarray]:
+    """The different patterns of players whose splits a row follows, and each row's pattern."""
+    n, d = len(X[p.features[0]]), len(p.features)
+    a = np.ones((n, d), dtype=bool)
+    for player, thr, missing_left, left in p.steps:
+        v = X[p.features[player]]
+        miss = np.isnan(v)
+        with np.errstate(invalid="ignore"):
+            goes_left = np.where(miss, missing_left, v <= thr)
+        a[:, player] &= goes_left if left else ~goes_left
+    codes = a.astype(np.int64) @ (1 << np.arange(d, dtype=np.int64))
+    uniq, inverse = np.unique(codes, return_inverse=True)
+    return ((uniq[:, None] >> np.arange(d)) & 1).astype(float), inverse
+
+
 def shap_matrix(X: dict[str, np.ndarray], paths: list[LeafPath], features: list[str]) -> np.ndarray:
     """Attributions (rows x features) for a batch; features missing from X are NaN inputs."""
     n = len(next(iter(X.values()))) if X else 0
@@ -107,16 +122,7 @@ def shap_matrix(X: dict[str, np.ndarray], paths: list[LeafPath], features: list[
         d = len(p.features)
         if d == 0:
             continue
-        a = np.ones((n, d), dtype=bool)
-        for player, thr, missing_left, left in p.steps:
-            v = X[p.features[player]]
-            miss = np.isnan(v)
-            with np.errstate(invalid="ignore"):
-                goes_left = np.where(miss, missing_left, v <= thr)
-            a[:, player] &= goes_left if left else ~goes_left
-        codes = a.astype(np.int64) @ (1 << np.arange(d, dtype=np.int64))
-        uniq, inverse = np.unique(codes, return_inverse=True)
-        bits = ((uniq[:, None] >> np.arange(d)) & 1).astype(float)
+        bits, inverse = _patterns(X, p)
         phi = _leaf_phi(bits, np.array(p.ratios), p.value, _shapley_weights(d))
         gathered = phi[inverse]
         for j, f in enumerate(p.features):
@@ -155,3 +161,62 @@ def tree_shap(df: DataFrame, model: TreeModel, key: str, features: list[str]) ->
     out = spread(df.select(*cols)).mapInPandas(run, SHAP_SCHEMA.format(key=key))
     # NaN inputs stay NaN in value, as stored; a null input is reported as null.
     return out.withColumn("value", F.when(F.isnan("value"), None).otherwise(F.col("value")))
+
+
+def _leaf_interactions(bits: np.ndarray, r: np.ndarray, value: float) -> dict[tuple[int, int], np.ndarray]:
+    """Joint effect of each pair of players in one leaf's product game, for each bit pattern.
+
+    With the factors of f and g taken out, the rest is the Shapley sum over the
+    other players, as if f and g were one: ``value (a_f - r_f) (a_g - r_g) sum_s s!(d-s-2)!/(d-1)! e_s``.
+    """
+    d, out = bits.shape[1], {}
+    weights = _shapley_weights(d - 1)
+    for f in range(d):
+        for g in range(f + 1, d):
+            coef = np.zeros((len(bits), d - 1))
+            coef[:, 0] = 1.0
+            for other in set(range(d)) - {f, g}:
+                shifted = np.zeros_like(coef)
+                shifted[:, 1:] = coef[:, :-1] * bits[:, other:other + 1]
+                coef = coef * r[other] + shifted
+            out[f, g] = value * (bits[:, f] - r[f]) * (bits[:, g] - r[g]) * (coef @ weights)
+    return out
+
+
+def interaction_matrix(X: dict[str, np.ndarray], paths: list[LeafPath], pairs: list[tuple[str, str]]) -> np.ndarray:
+    """Joint effects (rows x pairs) for a batch; each pair is sorted by name."""
+    at = {p: i for i, p in enumerate(pairs)}
+    out = np.zeros((len(next(iter(X.values()))), len(pairs)))
+    for p in paths:
+        if len(p.features) < 2:
+            continue
+        bits, inverse = _patterns(X, p)
+        for (f, g), effect in _leaf_interactions(bits, np.array(p.ratios), p.value).items():
+            out[:, at[tuple(sorted((p.features[f], p.features[g])))]] += effect[inverse]
+    return out
+
+
+def shap_interactions(df: DataFrame, model: TreeModel) -> DataFrame:
+    """``(feature_a, feature_b, mean_interaction, mean_abs_interaction)`` over all rows for each pair of the model's features.
+
+    A row's interaction is the whole joint effect of the pair on the margin, in
+    log-odds: what both features do together beyond the sum of their single
+    effects. Rows with equal values are measured once and counted; a batch
+    returns one sum for each pair, so that hardly anything is shuffled.
+    """
+    paths, features = leaf_paths(model), model.used_features
+    pairs = [(f, g) for i, f in enumerate(features) for g in features[i + 1:]]
+
+    def sums(batches):
+        for b in batches:
+            if len(b):
+                X = {f: b[f].to_numpy(dtype=float, na_value=np.nan) for f in features}
+                effect, n = interaction_matrix(X, paths, pairs), b["n_rows"].to_numpy(dtype=float)
+                yield pd.DataFrame({"pair": np.arange(len(pairs)), "n": n.sum(), "total": n @ effect, "size": n @ np.abs(effect)})
+
+    answers = df.select(*(F.col(f).cast("double").alias(f) for f in features)).groupBy(*features).agg(F.count("*").alias("n_rows"))
+    parts = answers.mapInPandas(sums, "pair int, n double, total double, size double").groupBy("pair").agg(
+        F.round(F.sum("total") / F.sum("n"), 9).alias("mean_interaction"), F.round(F.sum("size") / F.sum("n"), 9).alias("mean_abs_interaction"))
+    names = F.array(*(F.struct(F.lit(f).alias("feature_a"), F.lit(g).alias("feature_b")) for f, g in pairs))
+    return parts.select(F.get(names, F.col("pair")).alias("_p"), "mean_interaction", "mean_abs_interaction").select(
+        "_p.*", "mean_interaction", "mean_abs_interaction")

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.operators import actions, episodes
+from cairn.operators.action_values import learn_action_values
 from cairn.sources.tables import read_table
 
 BLACKJACK_STEP_CAP = 100_000
 LANDER_STEP_CAP = 1_000
 # Bin edges of the card-game return chart.
 RETURN_BIN_EDGES = [-1.5, -0.5, 0.5, 1.25, 1.75]
+# What a player sees of a card game.
+BLACKJACK_STATE = ["player_sum", "dealer_card", "usable_ace"]
+DISCOUNT = 0.99
 
 
 def blackjack_episode_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +53,11 @@ def policy_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return actions.policy_probes(read_table(spark, tables_dir, "q_values"))
 
 
+def blackjack_learn_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action values and the best action of every card-game state, learned from the logged games of all policies."""
+    return learn_action_values(read_table(spark, tables_dir, "blackjack_steps"), BLACKJACK_STEP_CAP, BLACKJACK_STATE, DISCOUNT)
+
+
 # ---- reference SQL (DuckDB), used by the tests to check the jobs above ----------
 
 def _returns_sql(table: str, cap: int, with_truncated: bool) -> str:

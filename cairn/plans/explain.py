@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import calibration, dependence, explain, permutation
+from cairn.operators.shap import shap_interactions as joint_effects
 from cairn.operators.shap import tree_shap as shap_long
 from cairn.plans.health import KEY, LABEL, diabetes_model, fixed_model_score, survey, survey_features
 
@@ -56,6 +57,11 @@ def shap_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(KEY, "feature", "value", "shap", "probability"))
 
 
+def shap_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean joint effect of every pair of features on the prediction, beyond the sum of their single effects."""
+    return joint_effects(survey(spark, tables_dir), diabetes_model(spark, tables_dir))
+
+
 def signed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features pushing each explained respondent's prediction up and down."""
     return explain.signed_features(_chosen_shap(spark, tables_dir), KEY)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.trees import load_model, sigmoid, tree_margin_sql
 from cairn.operators import features, metrics, sampling
+from cairn.operators.fairness import group_audit
 from cairn.operators.scoring import threshold_decision
 from cairn.operators.turning import turning_points
 from cairn.session import job_dir
@@ -152,6 +153,12 @@ def hiring_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return turning_points(once, hiring_model(spark, tables_dir), KEY, IMPROVABLE, DECISION_THRESHOLD)
 
 
+def hiring_bias_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions and errors of the stored model by gender, education and recruitment channel, and how often that attribute alone decides."""
+    once = applicants(spark, tables_dir).dropDuplicates([KEY])
+    return group_audit(once, hiring_model(spark, tables_dir), KEY, LABEL, CATEGORICAL, DECISION_THRESHOLD)
+
+
 def mean_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean hired probability of the stored model per source and overall."""
     return metrics.mean_probability_by(_decisions(spark, tables_dir), "source", "probability")
@@ -251,3 +258,35 @@ s AS (SELECT {_STATS} FROM applicants)
 SELECT a.applicant_id, a.hiring_decision,
        list_concat([{_SCALED}], oh.hot)::DOUBLE[] AS features
 FROM a JOIN oh USING (rid) CROSS JOIN s"""
+
+_AUDITED_SQL = f"""
+a AS (SELECT DISTINCT * FROM applicants),
+v AS (SELECT 'gender' AS attribute, gender AS x FROM a UNION SELECT 'education_level', education_level FROM a
+      UNION SELECT 'recruitment_strategy', recruitment_strategy FROM a),
+-- Every applicant as they are (no attribute) and with each other value of each attribute.
+tries AS MATERIALIZED (
+  SELECT a.applicant_id || ':' || coalesce(t.attribute || t.x, '') AS try, a.applicant_id, t.attribute,
+         a.* EXCLUDE (applicant_id, gender, education_level, recruitment_strategy),
+         CASE WHEN t.attribute = 'gender' THEN t.x ELSE gender END AS gender,
+         CASE WHEN t.attribute = 'education_level' THEN t.x ELSE education_level END AS education_level,
+         CASE WHEN t.attribute = 'recruitment_strategy' THEN t.x ELSE recruitment_strategy END AS recruitment_strategy
+  FROM a CROSS JOIN (SELECT * FROM v WHERE x IS NOT NULL UNION ALL SELECT NULL, NULL) t)"""
+
+HIRING_BIAS_AUDIT_SQL = f"""
+WITH {_AUDITED_SQL},
+s AS ({tree_margin_sql("tries", "try", "hiring_gbt", _HIRING_MODEL_COLUMNS)}),
+d AS (SELECT t.applicant_id, t.attribute, CAST(1.0 / (1.0 + exp(-s.margin)) >= 0.4 AS INTEGER) AS decision
+      FROM tries t JOIN s ON s.id = t.try),
+own AS (SELECT a.*, d.decision FROM a JOIN d USING (applicant_id) WHERE d.attribute IS NULL),
+changed AS (SELECT own.applicant_id, d.attribute, max(CAST(d.decision <> own.decision AS INTEGER)) AS changed
+            FROM own JOIN d ON d.applicant_id = own.applicant_id AND d.attribute IS NOT NULL GROUP BY ALL),
+p AS (SELECT c.attribute, c.changed, own.decision, own.hiring_decision,
+             coalesce(CAST(CASE c.attribute WHEN 'gender' THEN gender WHEN 'education_level' THEN education_level
+                                            ELSE recruitment_strategy END AS VARCHAR), 'missing') AS value
+      FROM own JOIN changed c USING (applicant_id)),
+g AS (SELECT attribute, value, count(*) AS n_applicants, avg(decision) AS selected_share,
+             avg(decision) FILTER (hiring_decision = 1) AS hit_rate, avg(decision) FILTER (hiring_decision = 0) AS false_rate,
+             avg(changed) AS changed_share FROM p GROUP BY ALL)
+SELECT attribute, value, n_applicants, selected_share,
+       selected_share / nullif(max(selected_share) OVER (PARTITION BY attribute), 0) AS impact_ratio,
+       hit_rate, false_rate, changed_share FROM g"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.text import TOKEN_PATTERN, hashed_embedding
+from cairn.operators import keywords
 from cairn.operators import retrieval as rt
 from cairn.session import cut_lineage, job_dir
 from cairn.sources.tables import read_table
@@ -102,6 +103,23 @@ def mmr_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
                          TOP_K, FETCH_K, MMR_LAMBDA)
 
 
+def keyword_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three chunks that share the most telling words with each question, for questions that quote terms or names."""
+    return keywords.best_matches(cut_lineage(chunk_table(spark, tables_dir), "chunks"), questions(spark, tables_dir), TOP_K)
+
+
+def retrieval_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where vector and keyword search rank the page that holds each question's expected answer; prints the score of both."""
+    pages = rt.page_scan(files(spark, tables_dir))
+    chunks = cut_lineage(rt.embed(chunk_table(spark, tables_dir)), "chunks")
+    ranks = cut_lineage(keywords.page_ranks(pages, chunks, question_vectors(spark, tables_dir)), "page_ranks")
+    found = ranks.withColumn("found", F.coalesce(F.col("rank") <= TOP_K, F.lit(False)))
+    for r in found.groupBy("search").agg(F.avg(F.col("found").cast("int")).alias("found"),
+                                         F.avg(F.coalesce(1 / F.col("rank"), F.lit(0.0))).alias("reciprocal")).orderBy("search").collect():
+        print(f"{r['search']}: {r['found']:.1%} of the questions found, mean reciprocal rank {r['reciprocal']:.3f}")
+    return found
+
+
 def _contexts(spark, tables_dir, chunks, hits) -> DataFrame:
     return rt.format_context(questions(spark, tables_dir), hits, chunks)
 

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from cairn.functions.trees import TreeModel
-from cairn.operators.shap import base_value, leaf_paths, shap_matrix, tree_shap
+from cairn.operators.shap import base_value, leaf_paths, shap_interactions, shap_matrix, tree_shap
 from cairn.operators.scoring import score_trees
+from cairn.plans import explain
 
 NODE_SCHEMA = ("model_name string, tree int, node int, feature string, threshold double, missing_left boolean, "
                "left_child int, right_child int, leaf_value double, cover double, gain double")
@@ -105,3 +106,34 @@ def test_walked_margin_equals_expression(spark, model, monkeypatch):
     monkeypatch.setattr(trees, "MAX_EXPRESSION_NODES", 0)
     walked = {r["id"]: r["margin"] for r in model.with_margin(df, ["id"]).collect()}
     assert walked == pytest.approx(expr)
+
+
+def test_interactions_equal_their_definition(spark, sf0001):
+    """Every subset of the other features, on a few respondents and the model's first trees."""
+    full, df = explain.diabetes_model(spark, sf0001), explain.survey(spark, sf0001).limit(6).persist()
+    model = TreeModel("few", {t: full.trees[t] for t in sorted(full.trees)[:3]})
+    rows, features = [r.asDict() for r in df.collect()], model.used_features
+
+    def value(row, known, nodes, at=0):
+        n = nodes[at]
+        if n.is_leaf:
+            return n.leaf_value
+        if n.feature in known:
+            return value(row, known, nodes, n.left if row[n.feature] <= n.threshold else n.right)
+        left, right = (nodes[c].cover for c in (n.left, n.right))
+        return (left * value(row, known, nodes, n.left) + right * value(row, known, nodes, n.right)) / (left + right)
+
+    want = {}
+    for f, g in itertools.combinations(features, 2):
+        others, effects = [x for x in features if x not in (f, g)], [0.0] * len(rows)
+        for i, row in enumerate(rows):
+            for size in range(len(others) + 1):
+                weight = math.factorial(size) * math.factorial(len(others) - size) / math.factorial(len(others) + 1)
+                for s in itertools.combinations(others, size):
+                    for nodes in model.trees.values():
+                        if {f, g} <= {n.feature for n in nodes.values()}:
+                            v = [value(row, {*s, *more}, nodes) for more in ((f, g), (f,), (g,), ())]
+                            effects[i] += weight * (v[0] - v[1] - v[2] + v[3])
+        want[f, g] = (pytest.approx(np.mean(effects), abs=1e-8), pytest.approx(np.mean(np.abs(effects)), abs=1e-8))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in shap_interactions(df.unionByName(df), model).collect()}
+    assert got == want and any(size > 0 for _, size in got.values())
