@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-# Suffixes of two labels under which domains are registered.
-PAIRED_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.nz", "co.jp", "com.br", "com.mx", "co.in", "co.za")
+# Domains are registered under these labels before a country's two letters, as in co.uk or com.ar.
+SHARED_LABELS = ("ac", "co", "com", "edu", "gob", "gouv", "gov", "mil", "net", "org")
+PAIRED_SUFFIX = rf"(?:^|\.)(?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}}\z"
 
 
 def url_host(url: Column) -> Column:
@@ -41,8 +42,7 @@ def match_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Colum
 
 
 def _suffix(host: Column) -> Column:
-    return F.when(F.substring_index(host, ".", -2).isin(*PAIRED_SUFFIXES), F.substring_index(host, ".", -2)).otherwise(
-        F.substring_index(host, ".", -1))
+    return F.when(host.rlike(PAIRED_SUFFIX), F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
 
 
 def registered_domain(host: Column) -> Column:

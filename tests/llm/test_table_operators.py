@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 from cairn.llm import mixing, packing, sharding, url_reputation, vector_duplicates, vector_search
 
 
+def test_domains_stand_under_shared_country_suffixes(spark):
+    want = {"www.tax.gov.uk": "tax.gov.uk", "a.b.com.ar": "b.com.ar", "a.telecom.ar": "telecom.ar", "a.b.de": "b.de",
+            "x.co.info": "co.info", "gov.uk": "gov.uk", "localhost": "localhost", "": ""}
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    assert {r[0]: r[1] for r in hosts.select("host", url_reputation.registered_domain(F.col("host"))).collect()} == want
+
+
 def test_longest_rule_wins_and_hosts_without_rule_follow_reputation(spark):
     # Hosts made up for the test: one bad, one good, one with a single bad page.
     rows = [(f"http://bad.org/{i}", 1) for i in range(60)] + [(f"http://good.org/{i}", 0) for i in range(200)]
