@@ -13,16 +13,15 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.seeded import seeded_hash
+from cairn.session import cut_lineage
 
 # Rows per (class, bucket) window partition the bucket count aims for.
 TARGET_ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKET_BITS = 16
-# An offset table up to this many rows is broadcast; it has classes x buckets rows.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def _bucket_bits(n_rows: int) -> int:
@@ -31,18 +30,19 @@ def _bucket_bits(n_rows: int) -> int:
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
-    """``{label value: rows}``; the label must have few distinct values."""
-    rows = df.groupBy(label).count().limit(100_001).collect()
-    if len(rows) > 100_000:
-        raise ValueError(f"{label} has too many distinct values to stratify on")
-    return {r[label]: int(r["count"]) for r in rows}
+    """``{class: rows}`` for the classes of a model."""
+    return {r[label]: int(r["count"]) for r in df.groupBy(label).count().collect()}
 
 
-def seeded_rank(df: DataFrame, seed, key: list[str], partition: list[str] | None = None,
-                n_rows: int | None = None, n_groups: int = 1, rank_col: str = "rank") -> DataFrame:
+def seeded_rank(df: DataFrame, seed, key: list[str], partition: list[str] | None = None, n_rows: int | None = None,
+                rank_col: str = "rank", group_values: DataFrame | None = None) -> DataFrame:
     """Add ``rank_col`` = 1-based rank of each row within ``partition`` in the
     seeded order ``(md5('<seed>:<key>'), key)``. Exact copies tie and receive
-    consecutive ranks in an arbitrary order, which leaves the output unchanged."""
+    consecutive ranks in an arbitrary order, which leaves the output unchanged.
+
+    ``group_values`` has one row for each group; its other columns are added to
+    the group's rows. They travel with the bucket offsets, so that a large
+    group is never joined by its name alone."""
     partition = partition or []
     if n_rows is None:
         n_rows = df.count()
@@ -52,9 +52,9 @@ def seeded_rank(df: DataFrame, seed, key: list[str], partition: list[str] | None
     counts = d.groupBy(*partition, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*partition).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*partition, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # At most n_groups x 2**bits rows; broadcast only below that proven bound.
-    if (2 ** bits) * n_groups <= MAX_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
+    if group_values is not None:
+        offsets = offsets.join(group_values, partition)
+    # The ranking below deals rows by the same columns as this join.
     inner = Window.partitionBy(*partition, "_b").orderBy("_h", *key)
     return (
         d.join(offsets, [*partition, "_b"], "inner")
@@ -63,28 +63,22 @@ def seeded_rank(df: DataFrame, seed, key: list[str], partition: list[str] | None
     )
 
 
-def stratified_quotas(counts: dict, fraction) -> dict:
-    """Test rows per class: ``t = ceil(f n)``; class c gets ``floor(t n_c / n)``
-    and the rest go one each to the largest remainders, ties to the lower label."""
+def stratified_quotas(df: DataFrame, label: str, fraction) -> DataFrame:
+    """``(label, quota)``: test rows per class. With ``t = ceil(f n)``, class c gets
+    ``floor(t n_c / n)`` and the rest go one each to the largest remainders, ties to the lower label.
+
+    Any number of classes will do. Products are exact, as decimals.
+    """
     f = fraction if isinstance(fraction, Fraction) else Fraction(str(fraction))
-    n = sum(counts.values())
-    if n == 0:
-        return {c: 0 for c in counts}
+    counts = cut_lineage(df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("_c")), "class_counts")
+    n = counts.agg(F.sum("_c")).first()[0] or 0
     t = math.ceil(f * n)
-    quota = {c: (t * nc) // n for c, nc in counts.items()}
-    rem = {c: (t * nc) % n for c, nc in counts.items()}
-    left = t - sum(quota.values())
-    for c in sorted(counts, key=lambda c: (-rem[c], c))[:left]:
-        quota[c] += 1
-    return quota
-
-
-def _lookup(col: Column, mapping: dict, default=None) -> Column:
-    expr = None
-    for k, v in mapping.items():
-        cond = col == F.lit(k)
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+    exact = counts.withColumn("_n", F.lit(max(n, 1)).cast("decimal(19,0)")).withColumn(
+        "_tc", F.col("_c").cast("decimal(19,0)") * F.lit(t).cast("decimal(18,0)"))
+    shares = exact.select(label, F.expr("_tc div _n").alias("quota"), F.expr("_tc % _n").alias("_rest"))
+    left = t - (shares.agg(F.sum("quota")).first()[0] or 0)
+    raised = shares.orderBy(F.desc("_rest"), label).limit(left).select(label, F.lit(1).alias("_more"))
+    return shares.join(raised, label, "left").select(label, (F.col("quota") + F.coalesce("_more", F.lit(0))).alias("quota"))
 
 
 def stratified_split(df: DataFrame, label: str, key: list[str], fraction, seed,
@@ -93,21 +87,16 @@ def stratified_split(df: DataFrame, label: str, key: list[str], fraction, seed,
 
     Rows with a null label are outside the split and must be filtered first.
     """
-    counts = class_counts(df, label)
-    quota = stratified_quotas(counts, fraction)
-    ranked = seeded_rank(df, seed, key, [label], n_rows=sum(counts.values()),
-                         n_groups=len(counts), rank_col="_rank")
-    split = F.when(F.col("_rank") <= _lookup(F.col(label), quota, 0), F.lit(test_name)).otherwise(
-        F.lit(train_name))
-    return ranked.withColumn("split", split).drop("_rank")
+    quotas = stratified_quotas(df, label, fraction).withColumnRenamed("quota", "_quota")
+    ranked = seeded_rank(df, seed, key, [label], rank_col="_rank", group_values=quotas)
+    split = F.when(F.col("_rank") <= F.col("_quota"), F.lit(test_name)).otherwise(F.lit(train_name))
+    return ranked.withColumn("split", split).drop("_rank", "_quota")
 
 
 def stratified_folds(df: DataFrame, label: str, key: list[str], k: int, seed) -> DataFrame:
     """Add ``fold`` in ``0..k-1``: within each class, fold sizes differ by at
     most one and the larger folds are the lower-numbered ones."""
-    counts = class_counts(df, label)
-    ranked = seeded_rank(df, seed, key, [label], n_rows=sum(counts.values()),
-                         n_groups=len(counts), rank_col="_rank")
+    ranked = seeded_rank(df, seed, key, [label], rank_col="_rank")
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
 
 

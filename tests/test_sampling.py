@@ -19,18 +19,24 @@ def _rows(spark):
     return spark.createDataFrame(data, "id bigint, y int")
 
 
-def test_quotas_largest_remainder():
-    q = sampling.stratified_quotas({0: 5, 1: 3, 2: 2}, Fraction(1, 3))
+def quotas(spark, counts, fraction):
+    df = spark.createDataFrame([(y,) for y, n in counts.items() for _ in range(n)], "y int")
+    return {r["y"]: r["quota"] for r in sampling.stratified_quotas(df, "y", fraction).collect()}
+
+
+def test_quotas_largest_remainder(spark):
+    q = quotas(spark, {0: 5, 1: 3, 2: 2}, Fraction(1, 3))
     assert sum(q.values()) == math.ceil(10 / 3)
     assert q == {0: 2, 1: 1, 2: 1}
     # ties in remainder go to the lower label
-    assert sampling.stratified_quotas({0: 1, 1: 1}, Fraction(1, 2)) == {0: 1, 1: 0}
+    assert quotas(spark, {0: 1, 1: 1}, Fraction(1, 2)) == {0: 1, 1: 0}
+    assert quotas(spark, {}, Fraction(1, 2)) == {}
 
 
 def test_split_exact_and_partition_independent(spark):
     df = _rows(spark)
     counts = {r["y"]: r["count"] for r in df.groupBy("y").count().collect()}
-    quota = sampling.stratified_quotas(counts, Fraction(1, 5))
+    quota = quotas(spark, counts, Fraction(1, 5))
     a = sampling.stratified_split(df, "y", ["id"], Fraction(1, 5), 42)
     got = {r["y"]: r["count"] for r in a.where("split = 'test'").groupBy("y").count().collect()}
     assert got == {k: v for k, v in quota.items() if v}
@@ -40,6 +46,14 @@ def test_split_exact_and_partition_independent(spark):
     assert key(a) == key(b)
 
 
+def test_split_takes_any_number_of_labels(spark):
+    df = spark.range(300_000).withColumn("y", F.least("id", F.lit(120_000)))
+    test = sampling.stratified_split(df, "y", ["id"], Fraction(1, 5), 1).where("split = 'test'").groupBy("y").count()
+    # 120,000 labels with a row each and one with 180,000: the common one gets its exact fifth, then the lowest of the others.
+    got = test.agg(F.count_if(F.col("count") == 36_000), F.count_if(F.col("count") == 1), F.max(F.when(F.col("count") == 1, F.col("y")))).first()
+    assert tuple(got) == (1, 24_000, 23_999)
+
+
 def test_folds_sizes(spark):
     df = _rows(spark)
     f = sampling.stratified_folds(df, "y", ["id"], 3, 7)
