@@ -1,10 +1,12 @@
 """Operators on URLs, keys, token counts and vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.llm import mixing, packing, sharding, url_reputation, vector_duplicates, vector_search
+from cairn.llm import mixing, packing, sharding, small_world, url_reputation, vector_duplicates, vector_search
+from cairn.llm.components import find, unite
 
 
 def test_domains_stand_under_shared_country_suffixes(spark):
@@ -92,6 +94,25 @@ def test_vector_groups_equal_brute_force(spark, vectors):
     assert got["component_id"].tolist() == [*component, *range(330, 336)]
 
 
+def test_links_are_held_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "HELD_LINKS", 50)
+    near = np.random.default_rng(3).normal(scale=0.05, size=(300, 8)) + np.repeat(np.eye(8)[:3], 100, axis=0)
+    rows = pa.table({"id": np.arange(300), "copies": np.ones(300, np.int64), "order": np.arange(300), "dim": np.full(300, 8, np.int32),
+                     "shard": np.zeros(300, np.int32), "vector": pa.array(near.tolist())})
+    links = vector_duplicates._linked(0.9)(vector_duplicates._built(rows), rows).to_pydict()
+    parent = {}
+    for a, b in zip(links["id"], links["least"]):
+        unite(parent, a, b)
+    assert [find(parent, i) for i in range(300)] == [i // 100 * 100 for i in range(300)]
+    assert sum(links["links"]) == 3 * 100 * 99
+
+
+def test_search_tables_stay_small_however_large_the_shard():
+    parts = list(small_world.tiles(np.arange(5000), 200_000))
+    assert np.concatenate(parts).tolist() == list(range(5000))
+    assert max(map(len, parts)) * 200_000 <= small_world.TILE_CELLS
+
+
 def test_top_products_equal_brute_force(spark, vectors):
     whole = [[float(np.floor(256 * c)) for c in v] if v and None not in v and v[0] == v[0] else v for v in vectors]
     df = spark.createDataFrame(list(enumerate(whole)), "vec_id long, embedding array<double>")
