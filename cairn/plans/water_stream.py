@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.functions.trees import load_model
 from cairn.session import job_dir
-from cairn.sources.tables import read_table
+from cairn.sources.tables import read_table, table_path
 from cairn.streaming import water_scoring
 
 MODEL = "potability_gbt"
@@ -16,7 +16,9 @@ def _scored_stream(spark: SparkSession, tables_dir: str) -> str:
     """Run the stream over all requests; returns the folder of its tables."""
     out = job_dir(spark, "water_stream")
     model = load_model(read_table(spark, tables_dir, "forest_nodes"), MODEL)
-    water_scoring.start_scoring_stream(spark, tables_dir, model, out, file_glob="water_requests.parquet").awaitTermination()
+    # As a pattern, the table may be one file or a folder of files.
+    requests = table_path(tables_dir, "{water_requests}")
+    water_scoring.start_scoring_stream(spark, requests, model, out).awaitTermination()
     return out
 
 

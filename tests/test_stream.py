@@ -87,3 +87,11 @@ def test_a_repeated_batch_replaces_its_output(spark, model, tmp_path):
     (out / "checkpoint" / "commits" / ".0.crc").unlink(missing_ok=True)
     run(spark, source, model, str(out))
     assert rows(water_scoring.read_stream_table(spark, str(out), "output").select("request_id")) == [(1,), (2,)]
+
+
+def test_requests_may_be_one_file_or_a_folder_of_files(spark, sf0001, tmp_path):
+    tables = tmp_path / "tables"
+    for name in ("water_requests", "forest_nodes"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(str(tables / f"{name}.parquet"))
+    want = rows(water_stream.station_alert_rates(spark, sf0001))
+    assert want and rows(water_stream.station_alert_rates(spark, str(tables))) == want
