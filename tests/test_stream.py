@@ -95,3 +95,11 @@ def test_requests_may_be_one_file_or_a_folder_of_files(spark, sf0001, tmp_path):
         read_table(spark, sf0001, name).repartition(3).write.parquet(str(tables / f"{name}.parquet"))
     want = rows(water_stream.station_alert_rates(spark, sf0001))
     assert want and rows(water_stream.station_alert_rates(spark, str(tables))) == want
+
+
+def test_scores_do_not_depend_on_how_the_table_is_stored(spark, sf0001, tmp_path):
+    tables = tmp_path / "tables"
+    for name in ("water_requests", "forest_nodes"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(str(tables / f"{name}.parquet"))
+    want = rows(water_stream.water_stream_score(spark, sf0001))
+    assert want and rows(water_stream.water_stream_score(spark, str(tables))) == want
