@@ -2,6 +2,7 @@
 waterfall and isotonic laws, split statistics of a node table."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +108,27 @@ def test_permutation_moves_nulls_like_other_values(spark, model, rows):
         scored = model.with_margin(labelled.crossJoin(donors), ["y"], {f: F.col("v")})
         right = scored.agg(F.avg(((F.col("margin") > 0).cast("int") == F.col("y")).cast("double"))).first()[0]
         assert got[f] == pytest.approx(1 - right, abs=0.015), f
+
+
+def test_permutation_importance_does_not_copy_rows_for_each_repeat(spark, model, rows, capsys):
+    rows = rows.withColumn("y", (F.col("id") % 2).cast("int"))
+    permutation.permutation_importance(rows, model, "id", "y", ["price", "balance", "is_urgent", "is_rich"], repeats=7).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_repeats_are_scored_where_a_model_has_more_thresholds(spark, model, rows):
+    rows = rows.withColumn("y", (F.col("id") % 3 > 0).cast("int"))
+    few, many = (sorted(permutation.in_permutations(
+        rows.select("id"), "id", repeats, 5, lambda t, chosen: t.append_column("donor", pa.array(chosen[:, 0])), "id long, donor long").collect())
+        for repeats in (1, 40))
+    assert few == many  # the first repeat draws the same rows whatever their number
+    feats = ["price", "balance", "is_urgent", "is_rich"]
+    one = {r["feature"]: r["importance_mean"] for r in permutation.permutation_importance(rows, model, "id", "y", feats, 1, 5).collect()}
+    donor = {i: few[d]["id"] for (i, d) in few}
+    table = rows.toPandas().set_index("id")
+    plain = (model.margin_numpy(table[model.used_features].to_numpy(float)) > 0) == table["y"]
+    for f in feats:
+        swapped = table.copy()
+        swapped[f] = table.loc[[donor[i] for i in table.index], f].to_numpy()
+        hits = (model.margin_numpy(swapped[model.used_features].to_numpy(float)) > 0) == table["y"]
+        assert one[f] == pytest.approx(plain.mean() - hits.mean())
