@@ -66,7 +66,7 @@ def embed(df: DataFrame, text: str = "text", out: str = "vector", encoder: Encod
 # Vectors in a block: a pair of blocks meets in one task, which needs about 100 MB for 256 dimensions.
 QUERY_BLOCK_ROWS = 8192
 CHUNK_BLOCK_ROWS = 16_384
-TILE_ROWS = 512
+TILE_CELLS = 1 << 20
 
 
 def vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -76,9 +76,10 @@ def vectors(column: pa.ChunkedArray) -> np.ndarray:
 
 def _block_top(keys: np.ndarray, chunks: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places and exact distances of each query's ``k`` nearest chunks, ties by key."""
-    k, squares = min(k, len(chunks)), (chunks * chunks).sum(1)
-    for at in range(0, len(queries), TILE_ROWS):
-        tile = queries[at:at + TILE_ROWS]
+    k, squares = min(k, len(chunks)), np.einsum("ij,ij->i", chunks, chunks)
+    step = max(1, TILE_CELLS // len(chunks))
+    for at in range(0, len(queries), step):
+        tile = queries[at:at + step]
         d2 = squares + (tile * tile).sum(1)[:, None] - 2.0 * tile @ chunks.T
         cut = np.partition(d2, k - 1, axis=1)[:, k - 1]
         # Whatever lies within rounding of the k-th expanded distance is measured again.

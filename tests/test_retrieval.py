@@ -135,3 +135,15 @@ def test_own_encoder_formatter_and_generator(spark, tmp_path):
         formatter=lambda source, page, text: F.concat(text, F.lit("|"), source), generator=generator)
     assert {r["question_id"]: (r["answer"], r["file_id"], r["page"]) for r in out.collect()} == {
         7: ("dogs bark", 1, 1), 8: ("cats sleep", 1, 0), 9: (None, None, None)}
+
+
+def test_distances_are_held_in_small_tables():
+    import tracemalloc
+    points = np.random.default_rng(2).normal(size=(16_384, 4))
+    keys = np.stack([np.arange(len(points))] * 3, axis=1)
+    tracemalloc.start()
+    found = list(rt._block_top(keys, points, points[:600], 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [int(at[0]) for at, _ in found] == list(range(600))
+    assert peak < 64 << 20
